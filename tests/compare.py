@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -19,6 +20,8 @@ def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return ("f", round(v, 9)) if math.isfinite(v) else ("f", str(v))
     if isinstance(v, dict):
