@@ -35,6 +35,11 @@ from inkprint.sources.token_files import scan_token_files
 
 LABEL_KEY_WIDTH = 10
 
+# Training rows per partition of the cached training set. Each optimizer iteration is a
+# Spark job over these partitions, so a small set in many partitions pays task overhead
+# on every iteration while a large one still spreads over the cluster.
+TRAIN_ROWS_PER_PARTITION = 500_000
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -105,9 +110,11 @@ def fit_indexed(train: DataFrame, preset: Preset, features_col: str = "features"
                 .select(features_col, label_key(label).alias("_label_key"))
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
+        wanted = max(1, -(-labelled.count() // TRAIN_ROWS_PER_PARTITION))
+        sized = labelled.coalesce(wanted) if wanted < labelled.rdd.getNumPartitions() else labelled
         indexer = StringIndexer(inputCol="_label_key", outputCol="_label_index",
-                                stringOrderType="alphabetAsc").fit(labelled)
-        lr_model = _logistic(preset, features_col).fit(indexer.transform(labelled))
+                                stringOrderType="alphabetAsc").fit(sized)
+        lr_model = _logistic(preset, features_col).fit(indexer.transform(sized))
     finally:
         labelled.unpersist()
     decode = [IndexToString(inputCol="_prediction_index", outputCol="_predicted_key",

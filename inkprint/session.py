@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Input splits: files are cut into at most maxPartitionBytes (128 MB by default) or
+    # their share of the cores, whichever is smaller; a low open cost lets small inputs
+    # spread over all cores without changing how large inputs are split.
+    "spark.sql.files.openCostInBytes": "1048576",
 }
 
 _local_root: dict[str, str] = {}
