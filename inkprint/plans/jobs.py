@@ -142,12 +142,13 @@ def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
     """split, label, n_files, n_rejected, n_bytes, n_lines, n_tokens over current files."""
     files = A.current_files(Tables(spark, folder).article_files())
     ok = F.col("reason").isNull()
-    text = T.decode_utf8("content")
-    per_file = A.with_path_parts(files).select(
-        "split", "label", ok.alias("ok"),
-        F.when(ok, F.col("bytes")).alias("bytes"),
-        F.when(ok, F.size(T.split_lines(text))).alias("lines"),
-        F.when(ok, F.size(T.regex_tokens(text))).alias("tokens"))
+    decoded = A.with_path_parts(files).select(
+        "split", "label", ok.alias("ok"), F.when(ok, F.col("bytes")).alias("bytes"),
+        F.when(ok, T.decode_utf8("content")).alias("text"))
+    per_file = decoded.select(
+        "split", "label", "ok", "bytes",
+        F.when(F.col("ok"), F.size(T.split_lines("text"))).alias("lines"),
+        F.when(F.col("ok"), F.size(T.regex_tokens("text"))).alias("tokens"))
     return per_file.groupBy("split", "label").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.count_if(~F.col("ok")).alias("n_rejected"),
