@@ -2,7 +2,7 @@
 
 Each file is one sentence, its tokens in order. Word2Vec keeps its vocabulary and vectors
 on the driver and broadcasts them, so the vocabulary must fit in driver memory; training
-runs in `num_partitions` tasks (1 gives the most faithful model, more scale out).
+runs in `num_partitions` tasks, by default one per TOKENS_PER_PARTITION tokens.
 Every token counts, however rare (minCount 0). A fixed seed and input give the same vectors.
 
 Document features are means of word vectors, computed as a join of (document, token)
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -33,14 +34,30 @@ from inkprint.sources.token_files import scan_token_files
 DEFAULT_SEED = 1
 
 
+# Tokens per Word2Vec training partition when the caller leaves the number open.
+TOKENS_PER_PARTITION = 20_000_000
+
+
 def fit_word_vectors(sentences: DataFrame, size: int, seed: int = DEFAULT_SEED,
-                     num_partitions: int = 1, tokens: str = "tokens") -> Word2VecModel:
-    """Word2Vec over one sentence per row; sentences are ordered by `path` first so the
-    input order, and with it the model, is the same on every run."""
-    ordered = sentences.select("path", tokens).orderBy("path")
-    w2v = Word2Vec(vectorSize=size, minCount=0, seed=seed, numPartitions=num_partitions,
-                   inputCol=tokens, outputCol="_w2v")
-    return w2v.fit(ordered)
+                     num_partitions: int | None = None, tokens: str = "tokens") -> Word2VecModel:
+    """Word2Vec over one sentence per row.
+
+    Sentences are ordered by `path` so the input order, and with it the model, is the same
+    on every run, and kept in memory for Word2Vec's two passes (vocabulary, training).
+    Without `num_partitions`, training uses one partition per TOKENS_PER_PARTITION tokens,
+    at most the cluster's default parallelism.
+    """
+    ordered = sentences.select("path", tokens).orderBy("path").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if num_partitions is None:
+            n = ordered.agg(F.sum(F.size(tokens))).first()[0] or 0
+            cap = ordered.sparkSession.sparkContext.defaultParallelism
+            num_partitions = max(1, min(cap, -(-n // TOKENS_PER_PARTITION)))
+        w2v = Word2Vec(vectorSize=size, minCount=0, seed=seed, numPartitions=num_partitions,
+                       inputCol=tokens, outputCol="_w2v")
+        return w2v.fit(ordered)
+    finally:
+        ordered.unpersist()
 
 
 def vector_table(model: Word2VecModel) -> DataFrame:
@@ -54,7 +71,7 @@ def token_file_sentences(rows: DataFrame) -> DataFrame:
 
 
 def word_vectors(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
-                 num_partitions: int = 1) -> DataFrame:
+                 num_partitions: int | None = None) -> DataFrame:
     """word, vector: a 3-number vector for every term of the token files."""
     rows = scan_token_files(Tables(spark, folder).token_lines())
     model = fit_word_vectors(token_file_sentences(rows), 3, seed, num_partitions)
@@ -112,7 +129,7 @@ def mean_vectors(docs: DataFrame, vectors: DataFrame, size: int, key: str = "pat
 
 
 def document_vectors(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
-                     num_partitions: int = 1) -> DataFrame:
+                     num_partitions: int | None = None) -> DataFrame:
     """path, n_tokens, vector: each article's mean word vector (2 numbers), the vectors
     learned from all articles."""
     docs = A.scan_documents(Tables(spark, folder).article_files()).select(
@@ -124,7 +141,7 @@ def document_vectors(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
 
 
 def embedding_author_classifier(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
-                                num_partitions: int = 1) -> DataFrame:
+                                num_partitions: int | None = None) -> DataFrame:
     """Attributes articles from their mean word vector: path, split, label, prediction, correct.
 
     Vectors (2 numbers) are learned from labelled train articles only; a logistic

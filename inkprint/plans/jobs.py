@@ -227,3 +227,22 @@ def author_profiles_offset(spark: SparkSession, folder: str) -> DataFrame:
     return P.author_profiles(_rows(spark, folder), _markers(spark, folder), offset=True)
 
 
+
+
+def marker_share_by_month(spark: SparkSession, folder: str, list_name: str = FREQUENCY_LIST) -> DataFrame:
+    """label, month, n_files, n_tokens, n_markers, share: how much of each author's writing
+    is marker words, per calendar month of the files' last modification, to follow an
+    author's style over time. Current readable files only; share is 0.0 without tokens."""
+    markers = _markers(spark, folder, list_name)
+    vocab = F.array(*[F.lit(m) for m in markers])
+    files = A.current_files(Tables(spark, folder).article_files()).where(F.col("reason").isNull())
+    toks = A.with_path_parts(files).select(
+        "label", F.date_trunc("month", "modified").alias("month"),
+        T.regex_tokens(T.decode_utf8("content")).alias("tokens"))
+    per_file = toks.select("label", "month", F.size("tokens").alias("n"),
+                           F.size(F.filter("tokens", lambda t: F.array_contains(vocab, t))).alias("m"))
+    return (per_file.groupBy("label", "month")
+            .agg(F.count(F.lit(1)).alias("n_files"), F.sum("n").cast("bigint").alias("n_tokens"),
+                 F.sum("m").cast("bigint").alias("n_markers"))
+            .withColumn("share", F.coalesce(F.try_divide(F.col("n_markers").cast("double"),
+                                                         F.col("n_tokens").cast("double")), F.lit(0.0))))
