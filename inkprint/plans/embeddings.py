@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from inkprint.config import EMBEDDING_PRESET, PROBE_LIST
 from inkprint.functions import text as T
-from inkprint.operators.terms import file_token_lists
 from inkprint.plans.classify import fit_indexed, save_model, score, write_table
 from inkprint.plans.tables import Tables
 from inkprint.session import work_dir
@@ -65,17 +64,41 @@ def vector_table(model: Word2VecModel) -> DataFrame:
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
-def token_file_sentences(rows: DataFrame) -> DataFrame:
-    """path, tokens: each token file as a sentence, in line_no order."""
-    return file_token_lists(rows).select("path", "tokens")
+# Word2Vec trains on sentences of at most this many tokens and cuts longer ones.
+SENTENCE_LINES = 1000
+
+
+def token_file_sentences(rows: DataFrame, lines: int = SENTENCE_LINES) -> DataFrame:
+    """path, tokens: each token file as sentences of `lines` consecutive lines, in line_no
+    order (ties by token). Word2Vec cuts longer sentences at the same length, so grouping
+    by line block keeps every group bounded however long a file is."""
+    block = F.floor((F.col("line_no") - 1) / lines)
+    return (rows.groupBy("path", block.alias("_block"))
+            .agg(F.array_sort(F.collect_list(F.struct("line_no", "token"))).alias("_entries"))
+            .select(F.concat_ws("#", "path", F.lpad(F.col("_block").cast("string"), 12, "0")).alias("path"),
+                    F.col("_entries.token").alias("tokens")))
+
+
+def word_vector_model(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
+                      num_partitions: int | None = None, refit: bool = True) -> Word2VecModel:
+    """The word-vector model of the token files (3 numbers per term), saved under the work
+    folder. With refit=False a model saved earlier for the same seed is loaded instead."""
+    path = work_dir(spark, "models", f"word_vectors_seed{seed}", folder)
+    if not refit:
+        try:
+            return Word2VecModel.load(path)
+        except Exception:
+            pass
+    rows = scan_token_files(Tables(spark, folder).token_lines())
+    model = fit_word_vectors(token_file_sentences(rows), 3, seed, num_partitions)
+    model.write().overwrite().save(path)
+    return model
 
 
 def word_vectors(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
                  num_partitions: int | None = None) -> DataFrame:
     """word, vector: a 3-number vector for every term of the token files."""
-    rows = scan_token_files(Tables(spark, folder).token_lines())
-    model = fit_word_vectors(token_file_sentences(rows), 3, seed, num_partitions)
-    return vector_table(model)
+    return vector_table(word_vector_model(spark, folder, seed, num_partitions))
 
 
 def _probe_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,8 +107,10 @@ def _probe_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_vector_lookup(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """word, vector for each probe word; null when the word never occurs as a token."""
-    vectors = word_vectors(spark, folder, seed)
+    """word, vector for each probe word; null when the word never occurs as a token.
+
+    Uses the saved model of word_vectors for the same seed, fitting it first if absent."""
+    vectors = vector_table(word_vector_model(spark, folder, seed, refit=False))
     return _probe_words(spark, folder).join(vectors, "word", "left").select("word", "vector")
 
 

@@ -93,7 +93,7 @@ def test_bags_and_concat_agree(spark):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, written out for the test."""
+    """Plain MurmurHash3 x86 32-bit, written out for the test."""
     c1, c2, h = 0xCC9E2D51, 0x1B873593, seed
     n = len(data) // 4
     for (k,) in struct.iter_unpack("<I", data[: n * 4]):
