@@ -1,0 +1 @@
+"""inkprint: authorship attribution from function-word usage, on Spark."""

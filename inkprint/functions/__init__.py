@@ -1,0 +1 @@
+"""Column expressions: paths, decoding, line splitting, tokenizing, word counting."""

@@ -1,0 +1 @@
+"""DataFrame operators: per-line features, per-author statistics and profiles."""

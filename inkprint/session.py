@@ -63,7 +63,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+# Version of the layout of saved models, tables and stream checkpoints; a new layout gets
+# fresh folders instead of resuming from state written by an older one.
+LAYOUT_VERSION = "v1"
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of the shared checkpoint folder, e.g. work_dir(spark, "models", "frequency")."""
     clean = [re.sub(r"[^A-Za-z0-9_.=-]+", "_", p).strip("_") or "_" for p in parts]
-    return "/".join([checkpoint_root(spark), "inkprint", *clean])
+    return "/".join([checkpoint_root(spark), "inkprint", LAYOUT_VERSION, *clean])

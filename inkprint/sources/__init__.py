@@ -1,0 +1 @@
+"""Readers of the corpus tables: deliveries, lines, documents, token rows, marker lists."""

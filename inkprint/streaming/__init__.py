@@ -1,0 +1 @@
+"""Structured Streaming jobs over article deliveries and the tables they maintain."""
