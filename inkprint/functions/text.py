@@ -21,13 +21,14 @@ def _c(col: Column | str) -> Column:
 # ---------------------------------------------------------------- paths
 
 def base_name(path: Column | str) -> Column:
-    """The part of a path after its last '/'."""
-    return F.regexp_extract(_c(path), r"([^/]*)$", 1)
+    """The part of a path after its last '/' (plain string search, no regular expression)."""
+    return F.substring_index(_c(path), "/", -1)
 
 
 def folder_name(path: Column | str) -> Column:
     """The folder just before the base name (the split: train or test); null without one."""
-    return F.try_element_at(F.split(_c(path), "/"), F.lit(-2))
+    p = _c(path)
+    return F.when(F.instr(p, "/") > 0, F.substring_index(F.substring_index(p, "/", -2), "/", 1))
 
 
 def label_from_name(path: Column | str) -> Column:
@@ -35,7 +36,9 @@ def label_from_name(path: Column | str) -> Column:
 
     '14_x' gives 14, '07_x' gives 7; 'x_1', '_x' and names without digits give null.
     """
-    digits = F.regexp_extract(base_name(path), r"^([0-9]+)_", 1)
+    name = base_name(path)
+    prefix = F.substring_index(name, "_", 1)
+    digits = F.when((F.instr(name, "_") > 0) & prefix.rlike("^[0-9]+$"), prefix)
     return digits.try_cast("int")
 
 
