@@ -8,6 +8,6 @@ r AS (
          (modified, ingested) = max((modified, ingested)) OVER (PARTITION BY path) AS current
   FROM d
 )
-SELECT path, modified, ingested, octet_length(content)::BIGINT AS bytes,
+SELECT path, timezone('UTC', modified) AS modified, timezone('UTC', ingested) AS ingested, octet_length(content)::BIGINT AS bytes,
        CASE WHEN reason IS NULL THEN 'ok' ELSE 'rejected' END AS status, reason, current
 FROM r
