@@ -1,7 +1,8 @@
 """Per-line text operators and marker features over lines (path, line_no, split, label, text).
 
-Every operator is a projection or a generator on a line; none shuffles. Marker features
-are arrays in marker order, expanded to (line, marker) rows where a long form is wanted.
+Most operators are projections or generators on a line and do not shuffle; the quantile,
+outlier, tally and preview operators aggregate per author or split. Marker features are
+arrays in marker order, expanded to (line, marker) rows where a long form is wanted.
 """
 
 from __future__ import annotations
@@ -116,6 +117,30 @@ def marker_rate_quantiles(lines: DataFrame, markers: Sequence[str],
     return agg.select("label", "n_lines", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
+def marker_share_outliers(lines: DataFrame, markers: Sequence[str], fence: float = 1.5,
+                          accuracy: int = 10_000) -> DataFrame:
+    """Lines whose marker share lies outside their author's fences q25 - fence*IQR and
+    q75 + fence*IQR: candidates for misattributed or co-written passages.
+
+    Columns: path, line_no, label, n_tokens, share, low, high. Only lines with tokens and
+    a label count. The quartiles are one small row per author, joined back by label.
+    """
+    vocab = F.array(*[F.lit(w) for w in markers])
+    toks = lines.where(F.col("label").isNotNull()).select(
+        "path", "line_no", "label", T.regex_tokens("text").alias("tokens"))
+    rated = toks.where(F.size("tokens") > 0).select(
+        "path", "line_no", "label", F.size("tokens").cast("bigint").alias("n_tokens"),
+        (F.size(F.filter("tokens", lambda t: F.array_contains(vocab, t))).cast("double")
+         / F.size("tokens").cast("double")).alias("share"))
+    q = rated.groupBy("label").agg(F.percentile_approx("share", [0.25, 0.75], accuracy).alias("_q"))
+    iqr = F.col("_q")[1] - F.col("_q")[0]
+    fences = q.select("label", (F.col("_q")[0] - F.lit(fence) * iqr).alias("low"),
+                      (F.col("_q")[1] + F.lit(fence) * iqr).alias("high"))
+    return (rated.join(fences, "label")
+            .where((F.col("share") < F.col("low")) | (F.col("share") > F.col("high")))
+            .select("path", "line_no", "label", "n_tokens", "share", "low", "high"))
+
+
 def flag_correct(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Adds correct = (prediction = label); null when the label is null. True means right."""
     return scored.withColumn("correct", F.col(prediction) == F.col(label))

@@ -134,6 +134,11 @@ def approx_marker_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return L.marker_rate_quantiles(_lines(spark, folder), _markers(spark, folder))
 
 
+def author_marker_outliers(spark: SparkSession, folder: str, fence: float = 1.5) -> DataFrame:
+    """Lines whose marker share is far outside their author's usual range."""
+    return L.marker_share_outliers(_lines(spark, folder), _markers(spark, folder), fence)
+
+
 def label_text_concat(spark: SparkSession, folder: str) -> DataFrame:
     return M.label_text_concat(_lines(spark, folder))
 

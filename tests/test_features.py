@@ -181,3 +181,16 @@ def test_stand_in_prediction_and_tally(spark):
     assert [r["correct"] for r in flagged.orderBy("path", "line_no").collect()] == [True, False, None]
     tally = {(r["split"], r["correct"]): r["n"] for r in L.correctness_tally(flagged).collect()}
     assert tally == {("train", True): 1, ("train", False): 1, ("test", None): 1}
+
+
+def test_marker_share_outliers(spark):
+    # made-up lines: author 5 mostly writes a few markers per line, one line is all markers
+    texts = [" ".join(["на"] * (1 + i % 3) + ["слово"] * 7) for i in range(30)] + ["на не що на не що"]
+    lines = spark.createDataFrame([(f"p{i}", 1, "train", 5, t) for i, t in enumerate(texts)]
+                                  + [("q", 1, "test", None, "на на на")],
+                                  "path string, line_no int, split string, label int, text string")
+    out = L.marker_share_outliers(lines, MARKERS).collect()
+    assert [r["path"] for r in out] == ["p30"]
+    low, high = out[0]["low"], out[0]["high"]
+    shares = [t.split().count("на") / len(t.split()) for t in texts[:30]]
+    assert all(low <= s <= high for s in shares) and out[0]["share"] == 1.0
