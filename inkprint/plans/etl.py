@@ -28,36 +28,43 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 def check_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per distinct delivery with bytes, status, reason and `current`.
-
-    `current` marks the newest version of each path. It is computed as a per-path maximum
-    (pre-aggregated on the map side) joined back by path, so a path delivered very often
+    """One row per distinct delivery: path, modified, ingested, bytes, status, reason,
+    current.
+
+    Every delivery is summarized where it is read (byte count, SHA-256 and 64-bit hash of
+    the content, reason), so exact repeats are removed by comparing summaries and no file
+    content is shuffled. `current` marks the newest version of each path (latest modified,
+    then ingested, then content hash, as everywhere else); it is a per-path maximum,
+    pre-aggregated on the map side and joined back by path, so a path delivered very often
     is spread by adaptive skew-join handling rather than sorted in one task.
     """
-    rows = deliveries.select(*A.DELIVERY_COLUMNS).distinct()
-    version = F.struct("modified", "ingested", F.xxhash64("content").alias("h"))
-    rows = rows.withColumn("_version", version)
-    newest = rows.groupBy("path").agg(F.max("_version").alias("_newest"))
-    joined = rows.join(newest, "path")
     reason = A.file_reason()
-    return joined.select(
-        "path", "content", "length", "modified", "ingested",
+    summary = deliveries.select(
+        "path", "length", "modified", "ingested",
         T.byte_count("content").alias("bytes"),
-        F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
-        reason.alias("reason"),
+        F.sha2("content", 256).alias("_sha"),
+        F.xxhash64("content").alias("_h"),
+        reason.alias("reason")).distinct()
+    version = F.struct("modified", "ingested", "_h")
+    rows = summary.withColumn("_version", version)
+    newest = rows.groupBy("path").agg(F.max("_version").alias("_newest"))
+    return rows.join(newest, "path").select(
+        "path", "modified", "ingested", "bytes",
+        F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
+        "reason",
         (F.col("_version") == F.col("_newest")).alias("current"))
 
 
 def validate_article_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Checks every delivery; writes rejected ones (with reason) to `<out>/quarantine` and
-    accepted ones to `<out>/accepted`, and returns the report:
-    path, modified, ingested, bytes, status, reason, current."""
+    """Checks every delivery; writes the rejected ones with their reason to
+    `<out>/quarantine` and the accepted deliveries (with content) to `<out>/accepted`, and
+    returns the report: path, modified, ingested, bytes, status, reason, current."""
     out = out or work_dir(spark, "etl", "validated", folder)
-    checked = write_table(check_deliveries(Tables(spark, folder).article_files()), f"{out}/checked")
+    deliveries = Tables(spark, folder).article_files()
+    checked = write_table(check_deliveries(deliveries), f"{out}/checked")
     checked.where(F.col("status") == "rejected").write.mode("overwrite").parquet(f"{out}/quarantine")
-    (checked.where(F.col("status") == "ok").select(*A.DELIVERY_COLUMNS)
-     .write.mode("overwrite").parquet(f"{out}/accepted"))
-    return checked.select("path", "modified", "ingested", "bytes", "status", "reason", "current")
+    deliveries.where(A.file_reason().isNull()).write.mode("overwrite").parquet(f"{out}/accepted")
+    return checked
 
 
 # ---------------------------------------------------------------- tokens and lemmas

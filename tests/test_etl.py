@@ -61,4 +61,5 @@ def test_validate_writes_quarantine_and_accepted(spark, tables, scratch):
     report = etl.validate_article_files(spark, tables, out).collect()
     rejected = {(r["path"], r["reason"]) for r in report if r["status"] == "rejected"}
     assert {(r["path"], r["reason"]) for r in spark.read.parquet(f"{out}/quarantine").collect()} == rejected
-    assert spark.read.parquet(f"{out}/accepted").count() == sum(r["status"] == "ok" for r in report)
+    accepted = spark.read.parquet(f"{out}/accepted").select("path", "modified", "ingested").distinct().collect()
+    assert sorted(map(tuple, accepted)) == sorted((r["path"], r["modified"], r["ingested"]) for r in report if r["status"] == "ok")
