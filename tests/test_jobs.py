@@ -104,7 +104,9 @@ def test_document_classifier_and_embeddings(spark, folder):
 
 def test_probe_lookups(spark, folder):
     words = {r["word"]: r["vector"] for r in E.word_vectors(spark, folder).collect()}
-    assert all(len(v) == 3 for v in words.values())
+    assert all(len(v) == 3 and np.isfinite(v).all() for v in words.values())
+    distinct = {r["token"] for r in J.scan_token_files(spark, folder).select("token").distinct().collect()}
+    assert set(words) == distinct
     looked = {r["word"]: r["vector"] for r in E.word_vector_lookup(spark, folder).collect()}
     assert set(looked) == {"бо", "що"}
     for w, v in looked.items():
