@@ -144,12 +144,36 @@ def read_documents(spark: SparkSession, out: str, prefix: str = "corpus/tokens")
             .select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "token"))
 
 
-def write_token_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Writes the word tokens of every current readable article as its own token file and
-    returns what was written, read back: path, line_no, token."""
-    out = out or work_dir(spark, "etl", "token_files", folder)
-    docs = A.scan_documents(Tables(spark, folder).article_files())
-    write_documents(docs.select("path", "split", T.word_tokens("text").alias("tokens")), "tokens", out)
+def write_token_table(docs: DataFrame, column: str, out: str, prefix: str = "corpus/tokens") -> None:
+    """Writes each document's list as rows (path, line_no, token) of one Parquet table
+    partitioned by split: the layout for very many documents, where one folder per
+    document would overwhelm the file system. Only the splits written are replaced."""
+    (docs.where(F.size(column) > 0)
+     .select(F.concat_ws("/", F.lit(prefix), F.coalesce("split", F.lit("")), T.base_name("path")).alias("path"),
+             F.coalesce("split", F.lit("")).alias("split"),
+             F.posexplode(column).alias("_pos", "token"))
+     .select("path", (F.col("_pos") + 1).cast("int").alias("line_no"), "token", "split")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("split").parquet(out))
+
+
+def write_token_files(spark: SparkSession, folder: str, out: str | None = None,
+                      layout: str = "per_document") -> DataFrame:
+    """Writes the word tokens of every current readable article and returns what was
+    written, read back: path, line_no, token.
+
+    layout 'per_document' writes each article as its own token file (one token per line);
+    layout 'table' writes one Parquet table of token rows, partitioned by split.
+    """
+    out = out or work_dir(spark, "etl", "token_files", layout, folder)
+    docs = A.scan_documents(Tables(spark, folder).article_files()).select(
+        "path", "split", T.word_tokens("text").alias("tokens"))
+    if layout == "table":
+        write_token_table(docs, "tokens", out)
+        return spark.read.parquet(out).select("path", "line_no", "token")
+    if layout != "per_document":
+        raise ValueError(f"unknown layout {layout!r}")
+    write_documents(docs, "tokens", out)
     return read_documents(spark, out)
 
 

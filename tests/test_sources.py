@@ -67,3 +67,10 @@ def test_token_files_round_trip(spark, deliveries, scratch):
 def test_missing_input_fails(spark, scratch):
     with pytest.raises(Exception):
         etl.corpus_tokenize_etl(spark, f"{scratch}/no_such_folder", out=f"{scratch}/never")
+
+
+def test_token_table_layout_matches_per_document_files(spark, tables_root):
+    folder = f"{tables_root}/sf0.001"
+    files = sorted(map(tuple, etl.write_token_files(spark, folder).collect()))
+    table = sorted(map(tuple, etl.write_token_files(spark, folder, layout="table").collect()))
+    assert files == table and files
