@@ -234,15 +234,21 @@ def author_profiles_offset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def _utc_month(ts: str):
+    """Start of the calendar month in UTC, whatever the session's time zone."""
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(ts).cast("timestamp_ntz"))
+    return F.make_timestamp_ntz(F.year(utc), F.month(utc), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+
 def marker_share_by_month(spark: SparkSession, folder: str, list_name: str = FREQUENCY_LIST) -> DataFrame:
     """label, month, n_files, n_tokens, n_markers, share: how much of each author's writing
-    is marker words, per calendar month of the files' last modification, to follow an
+    is marker words, per calendar month (UTC) of the files' last modification, to follow an
     author's style over time. Current readable files only; share is 0.0 without tokens."""
     markers = _markers(spark, folder, list_name)
     vocab = F.array(*[F.lit(m) for m in markers])
     files = A.current_files(Tables(spark, folder).article_files()).where(F.col("reason").isNull())
     toks = A.with_path_parts(files).select(
-        "label", F.date_trunc("month", "modified").alias("month"),
+        "label", _utc_month("modified").alias("month"),
         T.regex_tokens(T.decode_utf8("content")).alias("tokens"))
     per_file = toks.select("label", "month", F.size("tokens").alias("n"),
                            F.size(F.filter("tokens", lambda t: F.array_contains(vocab, t))).alias("m"))
