@@ -48,7 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.job and args.tables_folder and args.output) or args.job not in names:
         parser.print_usage()
         return 2
-    spark = SparkSession.builder.appName(f"inkprint-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"inkprint-{args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     names[args.job](spark, args.tables_folder).write.mode("overwrite").parquet(args.output)
     return 0
 
