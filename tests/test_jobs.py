@@ -120,3 +120,17 @@ def test_probe_lookups(spark, folder):
             rows.where((F.col("split") == "train") & (F.col("label") == int(name)))
         present = {r["token"] for r in subset.where(F.col("token").isin("бо", "що")).select("token").distinct().collect()}
         assert {w for w, v in found.items() if v is not None} == present
+
+
+def test_padding_appends_exactly_the_markers(spark, folder):
+    from inkprint.functions import text as T
+    from inkprint.plans.tables import Tables
+
+    markers = Tables(spark, folder).markers("frequency")
+    padded = J.pad_markers(spark, folder).select("path", "line_no", T.regex_tokens("padded").alias("p"))
+    plain = J.regex_tokenize(spark, folder)
+    rows = padded.join(plain, ["path", "line_no"]).collect()
+    assert rows and all(r["p"] == r["tokens"] + markers for r in rows)
+    sentences = J.load_train_test(spark, folder).collect()
+    suffix = " " + " ".join(markers)
+    assert all(r["sentence"].endswith(suffix) for r in sentences)
