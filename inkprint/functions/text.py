@@ -18,6 +18,22 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# ---------------------------------------------------------------- generators
+#
+# Catalyst infers a `size(array) > 0` filter for every inner explode and pushes it below
+# the projection that computes the array, which copies the whole array expression (a
+# tokenizer, a decoder) into the filter and evaluates it again. The outer generators get
+# no inferred filter, so the jobs use them and drop the empty rows they add themselves.
+
+def explode_rows(df, keep, array, pos: str | None, value: str):
+    """`df` with one row per element of `array` (position in `pos`, 0-based, if named);
+    rows whose array is empty or null give no row."""
+    gen = F.posexplode_outer(array).alias(pos, value) if pos else F.explode_outer(array).alias(value)
+    marker = pos or value
+    out = df.select(*keep, gen)
+    return out.where(F.col(marker).isNotNull()) if pos else out.where(F.col(value).isNotNull())
+
+
 # ---------------------------------------------------------------- paths
 
 def base_name(path: Column | str) -> Column:

@@ -38,7 +38,7 @@ def pad_markers(lines: DataFrame, markers: Sequence[str]) -> DataFrame:
 def token_rows(lines: DataFrame) -> DataFrame:
     """path, line_no, position (1-based), label, token: one row per token occurrence."""
     toks = lines.select("path", "line_no", "label", T.regex_tokens("text").alias("tokens"))
-    return toks.select("path", "line_no", "label", F.posexplode("tokens").alias("pos", "token")).select(
+    return T.explode_rows(toks, ["path", "line_no", "label"], F.col("tokens"), "pos", "token").select(
         "path", "line_no", (F.col("pos") + 1).cast("int").alias("position"), "label", "token")
 
 
@@ -65,7 +65,7 @@ def shares(counts: Column, n: Column) -> Column:
 def _long_form(df: DataFrame, keys: Sequence[str], values: str, words: Sequence[str],
                value_name: str, word_name: str = "marker", with_index: bool = False) -> DataFrame:
     vocab = F.array(*[F.lit(w) for w in words])
-    exploded = df.select(*keys, F.posexplode(values).alias("_i", value_name))
+    exploded = T.explode_rows(df, list(keys), F.col(values), "_i", value_name)
     cols = [*keys]
     if with_index:
         cols.append(F.col("_i").cast("int").alias("index"))

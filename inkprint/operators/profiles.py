@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkprint.functions import text as T
+
 
 def group_marker_counts(rows: DataFrame, markers: Sequence[str],
                         keys: Sequence[str] = ("label",)) -> DataFrame:
@@ -48,5 +50,5 @@ def author_profiles(rows: DataFrame, markers: Sequence[str], offset: bool = Fals
     counted = group_marker_counts(rows, markers, keys)
     vals = counted.select(*keys, profile_values(F.col("counts"), F.col("n_tokens"), len(markers),
                                                 offset).alias("values"))
-    return vals.select(*keys, F.posexplode("values").alias("_i", "value")).select(
+    return T.explode_rows(vals, keys, F.col("values"), "_i", "value").select(
         *keys, F.element_at(vocab, F.col("_i") + 1).alias("marker"), "value")

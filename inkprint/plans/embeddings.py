@@ -142,7 +142,7 @@ def mean_vectors(docs: DataFrame, vectors: DataFrame, size: int, key: str = "pat
                  tokens: str = "tokens") -> DataFrame:
     """key, vector: mean of the vectors of each document's tokens (repeats counted, tokens
     without a vector skipped), zeros when none has a vector."""
-    occ = docs.select(key, F.explode(tokens).alias("word"))
+    occ = T.explode_rows(docs, [key], F.col(tokens), None, "word")
     hits = occ.join(vectors, "word")
     sums = hits.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),

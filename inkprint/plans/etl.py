@@ -92,7 +92,7 @@ def lemma_occurrences(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """path, label, pos, lemma: every lemmatization token of each document, replaced by its
     lemma when the lower-cased token is a known form."""
     forms = bounded_broadcast(best_lemmas(lexicon), MAX_BROADCAST_FORMS)
-    tokens = docs.select("path", "label", F.posexplode(T.lemma_tokens("text")).alias("pos", "token"))
+    tokens = T.explode_rows(docs, ["path", "label"], T.lemma_tokens("text"), "pos", "token")
     joined = tokens.join(forms, F.lower(tokens["token"]) == forms["form"], "left")
     return joined.select("path", "label", "pos", F.coalesce("lemma", "token").alias("lemma"))
 
@@ -138,9 +138,9 @@ def write_documents(docs: DataFrame, column: str, out: str) -> None:
 def read_documents(spark: SparkSession, out: str, prefix: str = "corpus/tokens") -> DataFrame:
     """Reads outputs of write_documents back: path '<prefix>/<split>/<name>', line_no, token."""
     raw = spark.read.schema("value string, split string, name string").text(out, wholetext=True)
-    return (raw.select(F.concat_ws("/", F.lit(prefix), "split", "name").alias("path"),
-                       F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n", -1))
-                       .alias("pos", "token"))
+    named = raw.select(F.concat_ws("/", F.lit(prefix), "split", "name").alias("path"), "value")
+    lines = F.split(F.regexp_replace("value", "\n\\z", ""), "\n", -1)
+    return (T.explode_rows(named, ["path"], lines, "pos", "token")
             .select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "token"))
 
 
@@ -148,10 +148,10 @@ def write_token_table(docs: DataFrame, column: str, out: str, prefix: str = "cor
     """Writes each document's list as rows (path, line_no, token) of one Parquet table
     partitioned by split: the layout for very many documents, where one folder per
     document would overwhelm the file system. Only the splits written are replaced."""
-    (docs.where(F.size(column) > 0)
-     .select(F.concat_ws("/", F.lit(prefix), F.coalesce("split", F.lit("")), T.base_name("path")).alias("path"),
-             F.coalesce("split", F.lit("")).alias("split"),
-             F.posexplode(column).alias("_pos", "token"))
+    named = docs.select(
+        F.concat_ws("/", F.lit(prefix), F.coalesce("split", F.lit("")), T.base_name("path")).alias("path"),
+        F.coalesce("split", F.lit("")).alias("split"), column)
+    (T.explode_rows(named, ["path", "split"], F.col(column), "_pos", "token")
      .select("path", (F.col("_pos") + 1).cast("int").alias("line_no"), "token", "split")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("split").parquet(out))

@@ -84,8 +84,6 @@ def scan_documents(deliveries: DataFrame) -> DataFrame:
 def scan_lines(deliveries: DataFrame) -> DataFrame:
     """One row per line of each current readable file: path, line_no, split, label, text."""
     docs = readable_texts(deliveries)
-    return docs.select(
-        "path", "split", "label",
-        F.posexplode(T.split_lines("text")).alias("pos", "line")).select(
+    return T.explode_rows(docs, ["path", "split", "label"], T.split_lines("text"), "pos", "line").select(
         "path", (F.col("pos") + 1).cast("int").alias("line_no"), "split", "label",
         F.col("line").alias("text"))
