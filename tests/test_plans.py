@@ -47,3 +47,9 @@ def test_token_counts_pre_aggregate_before_each_shuffle(spark, folder):
     plan = physical(jobs.label_term_counts(spark, folder))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "partial_count" in plan
+
+
+def test_lines_decode_each_file_once(spark, folder):
+    plan = optimized(jobs.scan_lines(spark, folder))
+    assert plan.count("ufeff") == 1
+    assert plan.count("\\r\\n|\\r|\\n, -1") == 1
