@@ -71,33 +71,35 @@ def words_only(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
-def _known_sentences(text: Column, sentences: dict[str, str]) -> Column:
-    """Identifiers of the licence sentences of a text, in their order.
+# Where a sentence ends: after a mark and before white space, or at an empty line. Lines can
+# also end one without a mark.
+WRAPPED = r"(?<=[.:;!?])\s+|\n\s*\n"
+LINES = r"(?<=[.:;!?])\s+|\n"
 
-    Line breaks inside a sentence do not matter, as notices are often wrapped: a text is cut
-    at white space after `.`, `:`, `;`, `!` or `?` and where a line starts with a capital.
-    """
-    starts = {words_only(s).split()[0] for s in sentences.values()}
-    cut = F.split(text, r"(?<=[.:;!?])\s+|\n\s*(?=\p{Lu})|\n\s*\n")
-    likely = F.filter(cut, lambda s: s.rlike(r"(?i)^[^a-z0-9]*(?:" + "|".join(sorted(starts)) + r")\b"))
+
+def _known_sentences(text: Column, sentences: dict[str, str], ends: str) -> Column:
+    """Identifiers of the licence sentences of a text, in their order."""
+    starts = "|".join(sorted({words_only(s).split()[0] for s in sentences.values()}))
+    likely = F.filter(F.split(text, ends), lambda s: s.rlike(rf"(?i)^[^a-z0-9]*(?:{starts})\b"))
     plain = F.transform(likely, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
     known = F.create_map(*[F.lit(x) for name, s in sentences.items() for x in (words_only(s), name)])
-    return F.filter(F.transform(plain, lambda s: known[s]), lambda name: name.isNotNull())
+    names = F.filter(F.transform(plain, lambda s: known[s]), lambda name: name.isNotNull())
+    return F.coalesce(names, F.array().cast("array<string>"))
 
 
 def scan_licenses(docs: DataFrame, sentences: dict[str, str] | None = None,
                   rules: list[tuple[str, list[str]]] | None = None) -> DataFrame:
     """`doc_id`, `sentences` and `licenses` for every row of `docs`.
 
-    `sentences` holds the identifiers of the known licence sentences of `text` in order, and
+    `sentences` holds the identifiers of the known licence sentences of `text`, each once, and
     `licenses` the licences whose rules they meet, each once, in the order of the rules. A
     rule that is part of a longer one of another licence counts only where that one is not
     met. Both are empty for a null or empty text; other columns are ignored.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
-    found = docs.select("doc_id", F.coalesce(_known_sentences(F.col("text"), sentences), F.array().cast(
-        "array<string>")).alias("sentences"))
-    row = F.concat(F.lit("|"), F.array_join("sentences", "|"), F.lit("|"))
+    found = docs.select("doc_id", *[_known_sentences(F.col("text"), sentences, ends).alias(name)
+                                    for name, ends in (("wrapped", WRAPPED), ("lines", LINES))])
+    row = F.concat(F.lit("|"), F.array_join("wrapped", "|"), F.lit("||"), F.array_join("lines", "|"), F.lit("|"))
     met = []
     for i, (name, ids) in enumerate(rules):
         key = "|" + "|".join(ids) + "|"
@@ -106,7 +108,8 @@ def scan_licenses(docs: DataFrame, sentences: dict[str, str] | None = None,
         for k in longer:
             hit = hit & ~row.contains(k)
         met.append(F.when(hit, F.lit(name)))
-    return found.withColumn("licenses", F.array_distinct(F.array_compact(F.array(*met))))
+    return found.select("doc_id", F.array_union("wrapped", "lines").alias("sentences"),
+                        F.array_distinct(F.array_compact(F.array(*met))).alias("licenses"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
