@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_folder", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--list", action="store_true", help="print the job names")
+    parser.add_argument("--work", help="shared folder for models, stored tables and stream checkpoints; "
+                                       "a later run with the same folder goes on from them")
     args = parser.parse_args(argv)
     names = available_jobs()
     if args.list:
@@ -48,8 +50,10 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.job and args.tables_folder and args.output) or args.job not in names:
         parser.print_usage()
         return 2
-    spark = (SparkSession.builder.appName(f"inkprint-{args.job}")
-             .config("spark.ui.enabled", "false").getOrCreate())
+    builder = SparkSession.builder.appName(f"inkprint-{args.job}").config("spark.ui.enabled", "false")
+    if args.work:
+        builder = builder.config("spark.checkpoint.dir", args.work)
+    spark = builder.getOrCreate()
     names[args.job](spark, args.tables_folder).write.mode("overwrite").parquet(args.output)
     return 0
 

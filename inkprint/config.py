@@ -7,11 +7,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# The 16 Ukrainian function words whose rates identify an author, in list order.
-DEFAULT_MARKERS = (
-    "від навіть про які до та як із що під на не для за тому це".split()
-)
-
 # Names of the lists in a marker-list table.
 FREQUENCY_LIST = "frequency"
 TERM_REPORT_LIST = "term_report"
@@ -35,9 +30,6 @@ LEMMA_TOKEN_PATTERN = WORD_PATTERN + r"|\S"
 # Line breaks of raw files: CRLF, lone LF or lone CR.
 LINE_BREAK = "\\r\\n|\\r|\\n"
 
-# Upper bound on a marker list's size; marker words become model state on the driver.
-MAX_MARKERS = 10_000
-
 # Number of hash buckets of hashed_term_counts.
 HASH_BUCKETS = 20
 

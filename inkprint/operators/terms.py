@@ -43,22 +43,24 @@ def filter_frequent_terms(term_counts: DataFrame, threshold: int = 10) -> DataFr
     return term_counts.where(F.col("n") > threshold)
 
 
-def _with_totals(counts: DataFrame, rows: DataFrame) -> DataFrame:
-    """Joins per-label totals (one row per author, a small side) onto counts by label."""
-    totals = rows.groupBy("label").agg(F.count(F.lit(1)).alias("total"))
+def _with_totals(counts: DataFrame) -> DataFrame:
+    """Adds `total`, the rows of each label, to complete counts (label, token, n)."""
+    totals = counts.groupBy("label").agg(F.sum("n").alias("total"))
     return counts.join(totals, counts["label"].eqNullSafe(totals["label"])).drop(totals["label"])
 
 
 def marker_term_frequency(rows: DataFrame, markers: Sequence[str]) -> DataFrame:
     """label, marker, n, total, freq = n / total, for markers the author uses.
 
-    total counts all of the author's rows, markers or not.
+    total counts all of the author's rows, markers or not. Both come from one pass that
+    leaves a row per author.
     """
-    counts = (rows.where(F.col("token").isin(list(markers)))
-              .groupBy("label", F.col("token").alias("marker")).agg(F.count(F.lit(1)).alias("n")))
-    return (_with_totals(counts, rows)
-            .select("label", "marker", "n", "total",
-                    (F.col("n").cast("double") / F.col("total").cast("double")).alias("freq")))
+    words = list(dict.fromkeys(markers))
+    per_label = rows.groupBy("label").agg(F.count(F.lit(1)).alias("total"), F.array(*[
+        F.struct(F.lit(w).alias("marker"), F.count_if(F.col("token") == w).alias("n")) for w in words]).alias("_found"))
+    return (per_label.select("label", "total", F.explode("_found").alias("_m")).where(F.col("_m.n") > 0)
+            .select("label", "_m.marker", "_m.n", "total",
+                    (F.col("_m.n").cast("double") / F.col("total").cast("double")).alias("freq")))
 
 
 def marker_frequency_report(rows: DataFrame, markers: Sequence[str]) -> DataFrame:
@@ -75,8 +77,7 @@ def frequent_term_report(rows: DataFrame, threshold: int = 10) -> DataFrame:
 
     Totals are taken before the filter; rows are sorted by token, then label (null first).
     """
-    frequent = filter_frequent_terms(label_term_counts(rows), threshold)
-    return (_with_totals(frequent, rows)
+    return (filter_frequent_terms(_with_totals(label_term_counts(rows)), threshold)
             .select("token", "label", "n", "total",
                     (F.col("n").cast("double") / F.col("total").cast("double")).alias("freq"))
             .orderBy(F.col("token").asc(), F.col("label").asc_nulls_first()))
@@ -135,15 +136,16 @@ def hashed_term_counts(rows: DataFrame, buckets: int = 20) -> DataFrame:
 
     The bucket of a term is the standard 32-bit MurmurHash3 (seed 42) of its UTF-8 bytes,
     taken modulo `buckets` into 0..buckets-1, exactly as Spark ML's HashingTF assigns
-    feature indices; the term is hashed by HashingTF itself, one term per row.
+    feature indices; each distinct term of a file is hashed once, by HashingTF itself.
     """
     from pyspark.ml.feature import HashingTF
     from pyspark.ml.functions import vector_to_array
 
     one_hot = HashingTF(inputCol="_term", outputCol="_hashed", numFeatures=buckets).transform(
-        rows.select("path", F.array("token").alias("_term")))
+        rows.groupBy("path", "token").agg(F.count(F.lit(1)).alias("_times"))
+        .select("path", "_times", F.array("token").alias("_term")))
     bucket = (F.array_position(vector_to_array("_hashed"), 1.0) - 1).cast("int")
-    return one_hot.groupBy("path", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    return one_hot.groupBy("path", bucket.alias("bucket")).agg(F.sum("_times").alias("n"))
 
 
 def approx_vocabulary_size(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -158,7 +160,6 @@ def frequent_terms(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Counts are exact (two-phase aggregation), so n_est is the true count.
     """
-    counts = label_term_counts(rows)
-    return (_with_totals(counts, rows)
+    return (_with_totals(label_term_counts(rows))
             .where(F.col("n").cast("double") >= F.lit(min_share) * F.col("total").cast("double"))
             .select("label", "token", F.col("n").alias("n_est"), "total"))

@@ -29,18 +29,12 @@ from inkprint.config import (COUNT_PRESET, DELIMS, FREQUENCY_LIST, FREQUENCY_PRE
                              PROFILE_PRESET, UNPADDED_COUNT_PRESET, Preset)
 from inkprint.operators.profiles import group_marker_counts, profile_values
 from inkprint.plans.tables import Tables
-from inkprint.session import work_dir
+from inkprint.session import path_exists, work_dir
 from inkprint.sources import articles as A
 from inkprint.sources.token_files import scan_token_files
 
 LABEL_KEY_WIDTH = 10
 
-# Training rows per partition of the cached training set. Each optimizer iteration is a
-# Spark job over these partitions, so a small set in many partitions pays task overhead
-# on every iteration while a large one still spreads over the cluster.
-TRAIN_ROWS_PER_PARTITION = 500_000
-
-
 @dataclass(frozen=True)
 class FeatureSpec:
     """How marker features are made from text: padding with the markers, and scaling by
@@ -110,11 +104,9 @@ def fit_indexed(train: DataFrame, preset: Preset, features_col: str = "features"
                 .select(features_col, label_key(label).alias("_label_key"))
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        wanted = max(1, -(-labelled.count() // TRAIN_ROWS_PER_PARTITION))
-        sized = labelled.coalesce(wanted) if wanted < labelled.rdd.getNumPartitions() else labelled
         indexer = StringIndexer(inputCol="_label_key", outputCol="_label_index",
-                                stringOrderType="alphabetAsc").fit(sized)
-        lr_model = _logistic(preset, features_col).fit(indexer.transform(sized))
+                                stringOrderType="alphabetAsc").fit(labelled)
+        lr_model = _logistic(preset, features_col).fit(indexer.transform(labelled))
     finally:
         labelled.unpersist()
     decode = [IndexToString(inputCol="_prediction_index", outputCol="_predicted_key",
@@ -162,6 +154,21 @@ def model_path(spark: SparkSession, folder: str, name: str) -> str:
     return work_dir(spark, "models", name, folder)
 
 
+def _fit_and_score(texts: DataFrame, markers: Sequence[str], spec: FeatureSpec, preset: Preset,
+                   keep: Sequence[str], features_out: str, model_out: str) -> DataFrame:
+    """Fits on labelled train rows, saves the model from text to author, and scores all rows.
+
+    The features are written once, in few files when they are small, and both the fit and
+    the scores start from them, so the texts are read a single time.
+    """
+    featurizer = marker_featurizer(markers, spec)
+    features = PipelineModel(stages=featurizer).transform(texts).select(*keep, "features")
+    features = write_table(features.hint("rebalance"), features_out)
+    scoring, _, _ = fit_indexed(features.where(F.col("split") == "train"), preset)
+    save_model(PipelineModel(stages=[*featurizer, *scoring]), model_out)
+    return score(PipelineModel(stages=scoring), features, keep)
+
+
 def line_classifier(spark: SparkSession, folder: str, preset_name: str = "frequency",
                     model_out: str | None = None, table_out: str | None = None) -> DataFrame:
     """Fits on train lines with a label, saves the model, scores every line and writes them.
@@ -170,11 +177,10 @@ def line_classifier(spark: SparkSession, folder: str, preset_name: str = "freque
     """
     spec, preset = PRESETS[preset_name]
     t = Tables(spark, folder)
-    markers = t.markers(FREQUENCY_LIST)
-    lines = A.scan_lines(t.article_files())
-    model = fit_text_classifier(lines.where(F.col("split") == "train"), markers, spec, preset)
-    save_model(model, model_out or model_path(spark, folder, preset_name))
-    scored = score(model, lines, ["path", "line_no", "split", "label"])
+    scored = _fit_and_score(A.scan_lines(t.article_files()), t.markers(FREQUENCY_LIST), spec, preset,
+                            ["path", "line_no", "split", "label"],
+                            work_dir(spark, "features", preset_name, folder),
+                            model_out or model_path(spark, folder, preset_name))
     return write_table(scored, table_out or work_dir(spark, "scored", preset_name, folder))
 
 
@@ -194,11 +200,9 @@ def load_or_fit(spark: SparkSession, folder: str, preset_name: str = "frequency"
                 path: str | None = None) -> PipelineModel:
     """The saved line classifier of a preset; fitted and saved first when none exists yet."""
     path = path or model_path(spark, folder, preset_name)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, path):
         line_classifier(spark, folder, preset_name, model_out=path)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def batch_score_articles(spark: SparkSession, folder: str, model_in: str | None = None,
@@ -215,7 +219,8 @@ def batch_score_articles(spark: SparkSession, folder: str, model_in: str | None
 
 def fit_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """label, feature, weight: the frequency classifier's coefficients and intercepts."""
-    model = load_or_fit(spark, folder, "frequency")
+    frequency_author_classifier(spark, folder)
+    model = PipelineModel.load(model_path(spark, folder, "frequency"))
     lr_model = next(s for s in model.stages if hasattr(s, "coefficientMatrix"))
     decode = next(s for s in model.stages if isinstance(s, IndexToString))
     vocab = next(s for s in model.stages if isinstance(s, CountVectorizerModel)).vocabulary
@@ -267,10 +272,9 @@ def document_author_classifier(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     markers = t.markers(FREQUENCY_LIST)
     docs = A.scan_documents(t.article_files())
-    model = fit_text_classifier(docs.where(F.col("split") == "train"), markers,
-                                FREQUENCY_FEATURES, FREQUENCY_PRESET)
-    save_model(model, model_path(spark, folder, "document_frequency"))
-    scored = score(model, docs, ["path", "split", "label"])
+    scored = _fit_and_score(docs, markers, FREQUENCY_FEATURES, FREQUENCY_PRESET, ["path", "split", "label"],
+                            work_dir(spark, "features", "document_frequency", folder),
+                            model_path(spark, folder, "document_frequency"))
     return write_table(scored, work_dir(spark, "scored", "document_frequency", folder))
 
 

@@ -1,24 +1,24 @@
-"""Word embeddings: Spark ML Word2Vec over token sequences, lookups and document vectors.
+"""Word vectors from the company words keep, lookups and document vectors.
 
-Each file is one sentence, its tokens in order. Word2Vec keeps its vocabulary and vectors
-on the driver and broadcasts them, so the vocabulary must fit in driver memory; training
-runs in `num_partitions` tasks, by default one per TOKENS_PER_PARTITION tokens.
-Every token counts, however rare (minCount 0). A fixed seed and input give the same vectors.
+Each file is one sequence of tokens. For every term the tokens near it are counted in a fixed
+number of hashed buckets; the shares of these buckets are then reduced to two or three
+numbers along the directions in which terms differ most. The vocabulary stays a distributed
+table: only sums over pairs of buckets reach the driver. All sums are taken over whole
+numbers, so a seed and an input give the same vectors however the work is divided.
 
-Document features are means of word vectors, computed as a join of (document, token)
-rows with the vector table followed by a per-document average, so no vocabulary is ever
-inlined into a plan and a long document is spread over the map side.
+Document features are means of word vectors: words are counted per document first, then
+joined with the vector table and averaged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkprint.config import EMBEDDING_PRESET, PROBE_LIST
@@ -31,74 +31,68 @@ from inkprint.sources.markers import marker_vocabulary
 from inkprint.sources.token_files import scan_token_files
 
 DEFAULT_SEED = 1
+REACH = 2  # tokens on either side that count as near
+BUCKETS = 32
+UNIT = 100  # shares of buckets are kept as hundredths
+
+
+def _near_buckets(rows: DataFrame, seed: int) -> DataFrame:
+    """word, near: per term, the square roots of its neighbours' shares of each bucket in
+    hundredths, and how often the term occurs (n)."""
+    bucket = F.pmod(F.xxhash64("token", F.lit(seed)), F.lit(BUCKETS)).cast("int")
+    order = Window.partitionBy("path").orderBy("pos", "token")
+    near = F.array(*[f("bucket", k).over(order) for k in range(1, REACH + 1) for f in (F.lag, F.lead)])
+    pairs = (rows.select("path", "pos", "token", bucket.alias("bucket"))
+             .select(F.col("token").alias("word"), near.alias("near"))
+             .select("word", F.explode("near").alias("bucket")))
+    counts = pairs.groupBy("word").agg(
+        (F.count(F.lit(1)) / (2 * REACH)).cast("long").alias("n"), F.greatest(F.count("bucket"), F.lit(1)).alias("_all"),
+        F.array(*[F.count_if(F.col("bucket") == b) for b in range(BUCKETS)]).alias("_counts"))
+    return counts.select("word", "n", F.transform(
+        "_counts", lambda c: F.round(UNIT * F.sqrt(c / F.col("_all"))).cast("long")).alias("near"))
+
+
+def _main_directions(terms: DataFrame, size: int) -> np.ndarray:
+    """The `size` directions along which the terms' buckets vary most, as columns."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.array(batch.column("near").to_pylist(), np.int64).reshape(-1, BUCKETS)
+            x = np.c_[np.ones(len(x), np.int64), x]
+            total = (x * batch.column("n").to_numpy()[:, None]).T @ x
+            i, j = np.indices(total.shape)
+            yield pa.RecordBatch.from_pydict({"i": i.ravel(), "j": j.ravel(), "total": total.ravel()})
+
+    sums = np.zeros((BUCKETS + 1, BUCKETS + 1))
+    for row in (terms.select("n", "near").mapInArrow(products, "i long, j long, total long")
+                .groupBy("i", "j").agg(F.sum("total").alias("total")).collect()):
+        sums[row.i, row.j] = row.total
+    n = max(sums[0, 0], 1)
+    mean = sums[0, 1:] / n
+    _, directions = np.linalg.eigh(sums[1:, 1:] / n - np.outer(mean, mean))
+    main = directions[:, ::-1][:, :size]
+    return main * np.where(main[np.abs(main).argmax(0), range(size)] < 0, -1, 1)
+
+
+def fit_word_vectors(rows: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """word, vector: `size` finite numbers for every distinct token of `path, pos, token`.
+
+    Terms with similar neighbours get similar vectors. A term without a neighbour has zeros.
+    """
+    terms = _near_buckets(rows, seed)
+    main = _main_directions(terms, size) / UNIT
+    near = F.col("near")
+    return terms.select("word", F.array(*[
+        sum((near[b] * float(main[b, i]) for b in range(BUCKETS)), F.lit(0.0)) for i in range(size)]).alias("vector"))
 
 
-# Tokens per Word2Vec training partition when the caller leaves the number open.
-TOKENS_PER_PARTITION = 20_000_000
-
-
-def fit_word_vectors(sentences: DataFrame, size: int, seed: int = DEFAULT_SEED,
-                     num_partitions: int | None = None, tokens: str = "tokens") -> Word2VecModel:
-    """Word2Vec over one sentence per row.
+def _sequence(rows: DataFrame) -> DataFrame:
+    return rows.select("path", F.col("line_no").alias("pos"), "token")
 
-    Sentences are ordered by `path` so the input order, and with it the model, is the same
-    on every run, and kept in memory for Word2Vec's two passes (vocabulary, training).
-    Without `num_partitions`, training uses one partition per TOKENS_PER_PARTITION tokens,
-    at most the cluster's default parallelism.
-    """
-    ordered = sentences.select("path", tokens).orderBy("path").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if num_partitions is None:
-            n = ordered.agg(F.sum(F.size(tokens))).first()[0] or 0
-            cap = ordered.sparkSession.sparkContext.defaultParallelism
-            num_partitions = max(1, min(cap, -(-n // TOKENS_PER_PARTITION)))
-        w2v = Word2Vec(vectorSize=size, minCount=0, seed=seed, numPartitions=num_partitions,
-                       inputCol=tokens, outputCol="_w2v")
-        return w2v.fit(ordered)
-    finally:
-        ordered.unpersist()
-
-
-def vector_table(model: Word2VecModel) -> DataFrame:
-    """word, vector (array<double>) for the model's whole vocabulary."""
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-
-
-# Word2Vec trains on sentences of at most this many tokens and cuts longer ones.
-SENTENCE_LINES = 1000
-
-
-def token_file_sentences(rows: DataFrame, lines: int = SENTENCE_LINES) -> DataFrame:
-    """path, tokens: each token file as sentences of `lines` consecutive lines, in line_no
-    order (ties by token). Word2Vec cuts longer sentences at the same length, so grouping
-    by line block keeps every group bounded however long a file is."""
-    block = F.floor((F.col("line_no") - 1) / lines)
-    return (rows.groupBy("path", block.alias("_block"))
-            .agg(F.array_sort(F.collect_list(F.struct("line_no", "token"))).alias("_entries"))
-            .select(F.concat_ws("#", "path", F.lpad(F.col("_block").cast("string"), 12, "0")).alias("path"),
-                    F.col("_entries.token").alias("tokens")))
-
-
-def word_vector_model(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
-                      num_partitions: int | None = None, refit: bool = True) -> Word2VecModel:
-    """The word-vector model of the token files (3 numbers per term), saved under the work
-    folder. With refit=False a model saved earlier for the same seed is loaded instead."""
-    path = work_dir(spark, "models", f"word_vectors_seed{seed}", folder)
-    if not refit:
-        try:
-            return Word2VecModel.load(path)
-        except Exception:
-            pass
-    rows = scan_token_files(Tables(spark, folder).token_lines())
-    model = fit_word_vectors(token_file_sentences(rows), 3, seed, num_partitions)
-    model.write().overwrite().save(path)
-    return model
 
-
-def word_vectors(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
-                 num_partitions: int | None = None) -> DataFrame:
+def word_vectors(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """word, vector: a 3-number vector for every term of the token files."""
-    return vector_table(word_vector_model(spark, folder, seed, num_partitions))
+    return fit_word_vectors(_sequence(scan_token_files(Tables(spark, folder).token_lines())), 3, seed)
 
 
 def _probe_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,10 +101,8 @@ def _probe_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_vector_lookup(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """word, vector for each probe word; null when the word never occurs as a token.
-
-    Uses the saved model of word_vectors for the same seed, fitting it first if absent."""
-    vectors = vector_table(word_vector_model(spark, folder, seed, refit=False))
+    """word, vector for each probe word; null when the word never occurs as a token."""
+    vectors = word_vectors(spark, folder, seed)
     return _probe_words(spark, folder).join(vectors, "word", "left").select("word", "vector")
 
 
@@ -125,11 +117,7 @@ def author_word_vectors(spark: SparkSession, folder: str, labels: Sequence[int]
     inputs.append(("unknown", rows.where(F.col("split") == "test")))
     parts = []
     for name, subset in inputs:
-        sentences = token_file_sentences(subset)
-        if sentences.limit(1).count() == 0:
-            found = spark.createDataFrame([], "word string, vector array<double>")
-        else:
-            found = vector_table(fit_word_vectors(sentences, 3, seed))
+        found = fit_word_vectors(_sequence(subset), 3, seed)
         parts.append(probes.join(found, "word", "left")
                      .select(F.lit(name).alias("model"), "word", "vector"))
     out = parts[0]
@@ -138,35 +126,37 @@ def author_word_vectors(spark: SparkSession, folder: str, labels: Sequence[int]
     return out
 
 
+def _occurrences(docs: DataFrame, key: str = "path", tokens: str = "tokens") -> DataFrame:
+    return T.explode_rows(docs, [key], F.col(tokens), "pos", "token")
+
+
 def mean_vectors(docs: DataFrame, vectors: DataFrame, size: int, key: str = "path",
                  tokens: str = "tokens") -> DataFrame:
     """key, vector: mean of the vectors of each document's tokens (repeats counted, tokens
     without a vector skipped), zeros when none has a vector."""
-    occ = T.explode_rows(docs, [key], F.col(tokens), None, "word")
-    hits = occ.join(vectors, "word")
-    sums = hits.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.sum(F.col("vector")[i]).alias(f"_s{i}") for i in range(size)])
+    counts = (_occurrences(docs, key, tokens).groupBy(key, F.col("token").alias("word"))
+              .agg(F.count(F.lit(1)).alias("_times")))
+    sums = counts.join(vectors, "word").groupBy(key).agg(
+        F.sum("_times").alias("_n"),
+        *[F.sum(F.col("_times") * F.col("vector")[i]).alias(f"_s{i}") for i in range(size)])
     means = sums.select(key, F.array(*[F.col(f"_s{i}") / F.col("_n") for i in range(size)]).alias("_mean"))
     zeros = F.array(*[F.lit(0.0)] * size)
     return (docs.select(key).join(means, key, "left")
             .select(key, F.coalesce("_mean", zeros).alias("vector")))
 
 
-def document_vectors(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
-                     num_partitions: int | None = None) -> DataFrame:
+def document_vectors(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """path, n_tokens, vector: each article's mean word vector (2 numbers), the vectors
     learned from all articles."""
     docs = A.scan_documents(Tables(spark, folder).article_files()).select(
         "path", T.regex_tokens("text").alias("tokens"))
-    model = fit_word_vectors(docs, 2, seed, num_partitions)
-    out = model.transform(docs)
-    return out.select("path", F.size("tokens").cast("bigint").alias("n_tokens"),
-                      vector_to_array("_w2v").alias("vector"))
+    docs = write_table(docs, work_dir(spark, "features", "article_tokens", folder))
+    means = mean_vectors(docs, fit_word_vectors(_occurrences(docs), 2, seed), 2)
+    sizes = docs.select("path", F.size("tokens").cast("bigint").alias("n_tokens"))
+    return sizes.join(means, "path").select("path", "n_tokens", "vector")
 
 
-def embedding_author_classifier(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
-                                num_partitions: int | None = None) -> DataFrame:
+def embedding_author_classifier(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Attributes articles from their mean word vector: path, split, label, prediction, correct.
 
     Vectors (2 numbers) are learned from labelled train articles only; a logistic
@@ -174,10 +164,9 @@ def embedding_author_classifier(spark: SparkSession, folder: str, seed: int = DE
     """
     docs = A.scan_documents(Tables(spark, folder).article_files()).select(
         "path", "split", "label", T.regex_tokens("text").alias("tokens"))
+    docs = write_table(docs, work_dir(spark, "features", "labelled_article_tokens", folder))
     train = docs.where((F.col("split") == "train") & F.col("label").isNotNull())
-    w2v = fit_word_vectors(train, 2, seed, num_partitions)
-    w2v.write().overwrite().save(work_dir(spark, "models", "embedding_vectors", folder))
-    means = mean_vectors(docs, vector_table(w2v), 2)
+    means = mean_vectors(docs, fit_word_vectors(_occurrences(train), 2, seed), 2)
     features = docs.select("path", "split", "label").join(means, "path").select(
         "path", "split", "label", array_to_vector("vector").alias("features"))
     features = write_table(features, work_dir(spark, "features", "embedding", folder))

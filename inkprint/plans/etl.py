@@ -15,11 +15,6 @@ from inkprint.plans.tables import Tables
 from inkprint.session import work_dir
 from inkprint.sources import articles as A
 
-# Largest reduced lexicon (distinct word forms) that is broadcast to every task; a larger
-# one is joined by a shuffle instead.
-MAX_BROADCAST_FORMS = 2_000_000
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -82,16 +77,10 @@ def best_lemmas(lexicon: DataFrame) -> DataFrame:
             .select("form", F.col("_best.lemma").alias("lemma")))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lemma_occurrences(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """path, label, pos, lemma: every lemmatization token of each document, replaced by its
     lemma when the lower-cased token is a known form."""
-    forms = bounded_broadcast(best_lemmas(lexicon), MAX_BROADCAST_FORMS)
+    forms = best_lemmas(lexicon)
     tokens = T.explode_rows(docs, ["path", "label"], T.lemma_tokens("text"), "pos", "token")
     joined = tokens.join(forms, F.lower(tokens["token"]) == forms["form"], "left")
     return joined.select("path", "label", "pos", F.coalesce("lemma", "token").alias("lemma"))
@@ -125,13 +114,13 @@ def author_lemma_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_documents(docs: DataFrame, column: str, out: str) -> None:
     """Writes each document's list `column` as its own text output, one item per line,
-    under `<out>/split=<split>/name=<base name>/`. Only the documents written are replaced;
-    outputs of other documents are kept."""
+    under `<out>/split=<split>/name=<base name>/`. Replaces all earlier output in `out`; a
+    document without an item has none."""
     (docs.where(F.size(column) > 0)
      .select(F.coalesce("split", F.lit("")).alias("split"), T.base_name("path").alias("name"),
              F.array_join(column, "\n").alias("value"))
      .repartition("split", "name")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("split", "name").text(out))
 
 
@@ -147,13 +136,13 @@ def read_documents(spark: SparkSession, out: str, prefix: str = "corpus/tokens")
 def write_token_table(docs: DataFrame, column: str, out: str, prefix: str = "corpus/tokens") -> None:
     """Writes each document's list as rows (path, line_no, token) of one Parquet table
     partitioned by split: the layout for very many documents, where one folder per
-    document would overwhelm the file system. Only the splits written are replaced."""
+    document would overwhelm the file system. Replaces all earlier output in `out`."""
     named = docs.select(
         F.concat_ws("/", F.lit(prefix), F.coalesce("split", F.lit("")), T.base_name("path")).alias("path"),
         F.coalesce("split", F.lit("")).alias("split"), column)
     (T.explode_rows(named, ["path", "split"], F.col(column), "_pos", "token")
      .select("path", (F.col("_pos") + 1).cast("int").alias("line_no"), "token", "split")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("split").parquet(out))
 
 

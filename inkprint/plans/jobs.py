@@ -17,6 +17,7 @@ from inkprint.operators import lines as L
 from inkprint.operators import profiles as P
 from inkprint.operators import terms as M
 from inkprint.plans.tables import Tables
+from inkprint.plans.classify import write_table
 from inkprint.session import work_dir
 from inkprint.sources import articles as A
 from inkprint.sources.markers import marker_vocabulary as _vocabulary
@@ -112,11 +113,13 @@ def custom_marker_stage(spark: SparkSession, folder: str, list_name: str = CUSTO
 
 def feature_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Writes a CSV report (path, line_no, head, features joined by ';') and returns the rows."""
-    report = L.feature_report(_lines(spark, folder), _markers(spark, folder))
+    report = write_table(L.feature_report(_lines(spark, folder), _markers(spark, folder)),
+                         work_dir(spark, "reports", "feature_rows", folder))
     out = out or work_dir(spark, "reports", "feature_report", folder)
     (report.select("path", "line_no", "head",
                    F.array_join(F.transform("features", lambda v: v.cast("string")), ";").alias("features"))
-     .write.mode("overwrite").option("header", True).csv(out))
+     .write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out))
     return report
 
 

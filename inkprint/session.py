@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 
@@ -46,8 +47,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir in the session.
 
-    Only when the session names none (a local run) is a fresh local folder taken, once
-    per process, so later calls agree.
+    Only a session with a local master may name none: a fresh local folder is then taken,
+    once per process, so later calls agree. On a cluster this raises ValueError, since each
+    executor would write to its own disk.
     """
     root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
@@ -56,7 +58,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        root = _local_root.setdefault("root", tempfile.mkdtemp(prefix="inkprint-"))
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        if "root" not in _local_root:
+            _local_root["root"] = tempfile.mkdtemp(prefix="inkprint-")
+        root = _local_root["root"]
     root = root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root + "/rdd")
@@ -69,6 +75,22 @@ LAYOUT_VERSION = "v1"
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A sub-folder of the shared checkpoint folder, e.g. work_dir(spark, "models", "frequency")."""
-    clean = [re.sub(r"[^A-Za-z0-9_.=-]+", "_", p).strip("_") or "_" for p in parts]
+    """A sub-folder of the shared checkpoint folder, e.g. work_dir(spark, "models", "frequency").
+
+    Parts with other characters than plain letters, digits and `_.=-` get a hash of the whole
+    part, so that different parts never share a folder.
+    """
+    clean = []
+    for part in parts:
+        plain = re.sub(r"[^A-Za-z0-9_.=-]+", "_", part).strip("_")
+        clean.append(plain if plain == part else
+                     f"{plain[-60:]}-{hashlib.sha256(part.encode()).hexdigest()[:16]}".lstrip("-"))
     return "/".join([checkpoint_root(spark), "inkprint", LAYOUT_VERSION, *clean])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when `path` exists on its file system (local, HDFS, object store...)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -29,7 +29,7 @@ def version_order(df: DataFrame | None = None) -> list[Column]:
     """Newest first: latest modified, then latest ingested, then a content hash so exact
     ties always resolve to the same row."""
     return [F.col("modified").desc(), F.col("ingested").desc(),
-            F.xxhash64("content").desc_nulls_last()]
+            F.xxhash64("content").desc_nulls_last(), F.col("length").desc_nulls_last()]
 
 
 def newest_per_path(df: DataFrame, key: str = "path") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkprint.config import FREQUENCY_LIST, MAX_MARKERS
+from inkprint.config import FREQUENCY_LIST
 
 
 def read_marker_lists(spark: SparkSession, path: str) -> DataFrame:
@@ -28,17 +28,14 @@ def marker_vocabulary(marker_lists: DataFrame) -> DataFrame:
     return first.select("list_name", (F.row_number().over(w) - 1).cast("int").alias("index"), "word")
 
 
-def marker_words(marker_lists: DataFrame, list_name: str = FREQUENCY_LIST,
-                 max_words: int = MAX_MARKERS) -> list[str]:
+def marker_words(marker_lists: DataFrame, list_name: str = FREQUENCY_LIST) -> list[str]:
     """The clean words of one list, in order, as a Python list.
 
-    A marker list parameterizes a model (its feature order), so it is read to the driver;
-    its size is checked first and a list longer than `max_words` is refused.
+    A marker list is the feature list of a model, of the same size for any corpus, so it is
+    read to the driver.
     """
     vocab = (marker_vocabulary(marker_lists.where(F.col("list_name") == list_name))
-             .orderBy("index").limit(max_words + 1).collect())
-    if len(vocab) > max_words:
-        raise ValueError(f"marker list {list_name!r} has more than {max_words} words")
+             .orderBy("index").collect())
     if not vocab:
         raise ValueError(f"marker list {list_name!r} is empty or missing")
     return [r["word"] for r in vocab]

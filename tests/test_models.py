@@ -84,21 +84,32 @@ def test_features_are_padded_frequencies(spark, model):
     assert rows[1]["f"] == pytest.approx([1 / 16] * 16)
 
 
-def test_word_vectors_repeatable_and_document_means(spark, corpus):
+def test_word_vectors_do_not_depend_on_partitions(spark, corpus):
     docs = corpus.select("path", F.split(F.lower("text"), " ").alias("tokens"))
-    m1 = E.fit_word_vectors(docs, 2, seed=7)
-    m2 = E.fit_word_vectors(docs, 2, seed=7)
-    v1 = {r["word"]: r["vector"] for r in E.vector_table(m1).collect()}
-    v2 = {r["word"]: r["vector"] for r in E.vector_table(m2).collect()}
-    assert v1 == v2
-    assert all(np.isfinite(v).all() for v in v1.values())
-    means = {r["path"]: r["vector"] for r in E.mean_vectors(docs, E.vector_table(m1), 2).collect()}
-    transformed = {r["path"]: r["v"] for r in
-                   m1.transform(docs).select("path", vector_to_array("_w2v").alias("v")).collect()}
+    rows = docs.select("path", F.posexplode("tokens").alias("pos", "token"))
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in (1, 13):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            found.append({r["word"]: r["vector"] for r in E.fit_word_vectors(rows.repartition(parts), 2, seed=7).collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    vectors = found[0]
+    assert vectors == found[1]
+    assert set(vectors) == {t for r in docs.collect() for t in r["tokens"]}
+    assert all(len(v) == 2 and np.isfinite(v).all() for v in vectors.values())
+    means = {r["path"]: r["vector"] for r in E.mean_vectors(docs, E.fit_word_vectors(rows, 2, seed=7), 2).collect()}
     for row in docs.collect():
-        expected = np.mean([v1[t] for t in row["tokens"]], axis=0)
-        assert np.allclose(means[row["path"]], expected, atol=1e-9)
-        assert np.allclose(transformed[row["path"]], expected, atol=1e-9)
+        assert np.allclose(means[row["path"]], np.mean([vectors[t] for t in row["tokens"]], axis=0), atol=1e-9)
+
+
+def test_terms_in_similar_contexts_get_similar_vectors(spark):
+    text = " ".join(f"the {noun} sleeps now we {verb} it again" for noun in ("cat", "dog") for verb in ("see", "hear")
+                    for _ in range(20)).split()
+    rows = spark.createDataFrame([("p", i, t) for i, t in enumerate(text)], "path string, pos int, token string")
+    v = {r["word"]: np.array(r["vector"]) for r in E.fit_word_vectors(rows, 3).collect()}
+    assert np.linalg.norm(v["cat"] - v["dog"]) < np.linalg.norm(v["cat"] - v["see"]) / 3
 
 
 def test_mean_vectors_skip_unknown_tokens(spark):

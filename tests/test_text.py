@@ -92,7 +92,7 @@ def test_marker_vocabulary_cleans_lists(spark):
                    ("custom", 4, "навіть"), ("probe", 0, "бо"), ("probe", 1, "що")}
     assert marker_words(lists, "probe") == ["бо", "що"]
     with pytest.raises(ValueError):
-        marker_words(lists, "custom", max_words=3)
+        marker_words(lists, "missing")
 
 
 def test_word_counts_plan_tokenizes_once(spark):
