@@ -37,7 +37,7 @@ _BLOCK = 1 << 16
 
 def gzip_member(record: bytes) -> bytes:
     """A record as a gzip member with its packed and plain length in the extra field `sl`."""
-    squeeze = zlib.compressobj(6, zlib.DEFLATED, -15)
+    squeeze = zlib.compressobj(1, zlib.DEFLATED, -15)
     body = squeeze.compress(record) + squeeze.flush()
     size = 10 + 2 + 12 + len(body) + 8
     extra = b"sl" + struct.pack("<HII", 8, size, len(record) & 0xFFFFFFFF)
@@ -149,8 +149,9 @@ class WarcWriter(DataSourceArrowWriter):
         name = f"{path}/_{self.run}/{uuid4().hex}.warc.gz"
         with store.open_output_stream(name, compression=None) as file:
             for batch in iterator:
-                for row in range(batch.num_rows):
-                    file.write(gzip_member(write_record(batch.slice(row, 1).to_pylist()[0])))
+                for start in range(0, batch.num_rows, 64):
+                    for row in batch.slice(start, 64).to_pylist():
+                        file.write(gzip_member(write_record(row)))
         return Written(name)
 
     def commit(self, messages: list[Written | None]) -> None:
