@@ -9,6 +9,7 @@ partition's start, and a second pass cuts every document at the window borders.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -21,16 +22,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from inkprint.llm.bpe import byte_alphabet
 from inkprint.llm.tables import read_table, stored
 
-# Words whose ids a Python worker remembers; it forgets them all when there are more.
+# Latin and Cyrillic letters, then marks that end a sentence or a part of it.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+)([.,;:!?]*)")
+# Words whose ids a Python worker remembers; it forgets them all when there are more. With
+# longer words left out, they take about 100 MB at most.
 REMEMBERED_WORDS = 400_000
+REMEMBERED_BYTES = 48
 
 
 class WordTokenizer(dict):
     """Token ids of white-space separated words as bytes, each word tokenized once.
 
-    For tokenizers that never join across white space and give no token for it.
+    For tokenizers that never join across white space and give no token for it. If the
+    tokenizer also lower-cases letters and parts them from marks, as byte-level characters,
+    plain words go straight to its merges, which is far quicker than its general path.
     """
 
     def __init__(self, definition: str):
@@ -39,12 +47,28 @@ class WordTokenizer(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.merge = self.tokenizer.model.tokenize
+        self.characters = {byte: character for character, byte in byte_alphabet().items()}
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.plain = bool(normalizer and splitter) and [piece for piece, _ in splitter.pre_tokenize_str(
+            normalizer.normalize_str("Éa,"))] == [self.byte_level("éa"), ","]
+
+    def byte_level(self, text: str) -> str:
+        return text if text.isascii() else text.encode().decode("latin-1").translate(self.characters)
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, self.type).tobytes()
+        text = word.decode("utf-8", "replace")
+        plain = PLAIN_WORD.fullmatch(text) if self.plain else None
+        if plain and plain[2]:
+            packed = self[plain[1].encode()] + self[plain[2].encode()]
+        else:
+            ids = ([token.id for token in self.merge(self.byte_level(text.lower()))] if plain
+                   else self.tokenizer.encode(text, add_special_tokens=False).ids)
+            packed = np.array(ids, self.type).tobytes()
+        if len(word) <= REMEMBERED_BYTES:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = packed
         return packed
 
     def encode(self, text: bytes | None) -> bytes:
