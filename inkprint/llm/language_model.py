@@ -148,11 +148,10 @@ def _gradient(model: ContextModel) -> Callable[[list[np.ndarray], np.ndarray], N
             rows = context_features(ids, at)
             p = np.exp(model.log_classes(rows))
             own = model.classes(ids[at])
-            for r in rows:
-                came += np.bincount(r * CLASSES + own, minlength=came.size).reshape(came.shape)
-                order = np.argsort(r, kind="stable")
-                first = np.flatnonzero(np.diff(r[order], prepend=-1))
-                expected[r[order][first]] += np.add.reduceat(p[order], first)
+            row = np.concatenate(rows)
+            came += np.bincount(row * CLASSES + np.tile(own, TEMPLATES), minlength=came.size).reshape(came.shape)
+            for c in range(CLASSES):
+                expected[:, c] += np.bincount(row, np.tile(p[:, c], TEMPLATES), len(expected))
 
     return add
 
