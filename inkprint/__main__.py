@@ -14,10 +14,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from inkprint.plans import classify, embeddings, etl, jobs, upsert
+from inkprint.plans import classify, embeddings, etl, evaluate, jobs, upsert
 from inkprint.streaming import articles as streams
 
-MODULES = (jobs, classify, embeddings, etl, upsert, streams)
+MODULES = (jobs, classify, evaluate, embeddings, etl, upsert, streams)
 
 
 def available_jobs() -> dict:

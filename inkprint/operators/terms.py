@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -83,6 +83,29 @@ def frequent_term_report(rows: DataFrame, threshold: int = 10) -> DataFrame:
             .orderBy(F.col("token").asc(), F.col("label").asc_nulls_first()))
 
 
+def distinctive_terms(rows: DataFrame, top: int = 20) -> DataFrame:
+    """label, rank, token, n, n_others, score: the terms that most set an author apart.
+
+    A term qualifies if its share of the author's rows exceeds its share of all others'.
+    `score` is the log-likelihood ratio of the two shares being different; equal scores rank
+    by token. Rows without a label are left out, and a single author gives no rows.
+    """
+    counts = label_term_counts(rows.where(F.col("label").isNotNull()))
+    everything = counts.agg(F.sum("n")).scalar()
+    # a window over a term holds one row per author at most
+    seen = _with_totals(counts).select(
+        "label", "token", "n", (F.sum("n").over(Window.partitionBy("token")) - F.col("n")).alias("n_others"),
+        F.col("total").cast("double").alias("own"), (everything - F.col("total")).cast("double").alias("others"))
+    share = (F.col("n") + F.col("n_others")) / (F.col("own") + F.col("others"))
+    score = 2 * (F.col("n") * F.ln(F.col("n") / (F.col("own") * share))
+                 + F.when(F.col("n_others") > 0, F.col("n_others") * F.ln(
+                     F.try_divide("n_others", F.col("others") * share))).otherwise(0.0))
+    best = Window.partitionBy("label").orderBy(F.desc("score"), "token")
+    return (seen.where(F.col("n") / F.col("own") > F.try_divide("n_others", "others"))
+            .withColumn("score", score).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .select("label", "rank", "token", "n", "n_others", "score"))
+
+
 def label_token_bags(rows: DataFrame) -> DataFrame:
     """label, tokens (every row's token, sorted by code point, repeats kept), n_tokens.
 

@@ -14,6 +14,7 @@ from inkprint.config import (CUSTOM_LIST, FREQUENCY_LIST, HASH_BUCKETS,
                              TERM_REPORT_LIST)
 from inkprint.functions import text as T
 from inkprint.operators import lines as L
+from inkprint.operators import overlap
 from inkprint.operators import profiles as P
 from inkprint.operators import terms as M
 from inkprint.plans.tables import Tables
@@ -142,6 +143,14 @@ def author_marker_outliers(spark: SparkSession, folder: str, fence: float = 1.5)
     return L.marker_share_outliers(_lines(spark, folder), _markers(spark, folder), fence)
 
 
+def train_test_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each test article already stands in labelled training articles, since
+    reprinted passages make the classifiers look better than they are."""
+    docs = A.scan_documents(Tables(spark, folder).article_files())
+    return overlap.shared_runs(docs.where(F.col("split") == "test"),
+                               docs.where((F.col("split") == "train") & F.col("label").isNotNull()))
+
+
 def label_text_concat(spark: SparkSession, folder: str) -> DataFrame:
     return M.label_text_concat(_lines(spark, folder))
 
@@ -203,6 +212,11 @@ def frequent_term_report(spark: SparkSession, folder: str, threshold: int = 10)
     return M.frequent_term_report(_rows(spark, folder), threshold)
 
 
+def distinctive_author_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty terms that most set each author apart: candidates for new marker lists."""
+    return M.distinctive_terms(_rows(spark, folder))
+
+
 def label_token_bags(spark: SparkSession, folder: str) -> DataFrame:
     return M.label_token_bags(_rows(spark, folder))
 
@@ -236,7 +250,6 @@ def author_profiles_offset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-
 def _utc_month(ts: str):
     """Start of the calendar month in UTC, whatever the session's time zone."""
     utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(ts).cast("timestamp_ntz"))
