@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 from pathlib import Path
+from struct import pack as pack_numbers
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,7 @@ class WordTokenizer(dict):
         else:
             ids = ([token.id for token in self.merge(self.byte_level(text.lower()))] if plain
                    else self.tokenizer.encode(text, add_special_tokens=False).ids)
-            packed = np.array(ids, self.type).tobytes()
+            packed = pack_numbers(f"<{len(ids)}{self.type.char}", *ids)
         if len(word) <= REMEMBERED_BYTES:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
