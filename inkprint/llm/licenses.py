@@ -1,8 +1,9 @@
 """Licence notices in texts, by rules over known sentences.
 
-A text is cut into sentences, each is reduced to its words, and known licence sentences are
-replaced by short identifiers. A licence is recognised when the identifiers of one of its
-rules follow each other; sentences that are not known may stand between them. Everything is
+A text is cut into sentences, each is reduced to its words, and the known ones are replaced
+by short marks. Known licence sentences are cut in the same way, so one with a colon in it is
+a run of marks. A licence is recognised when the sentences of one of its rules follow each
+other; sentences that are not known may stand between them. Everything is
 one projection over the table: nothing is shuffled and no Python runs on the executors.
 """
 
@@ -77,14 +78,18 @@ WRAPPED = r"(?<=[.:;!?])\s+|\n\s*\n"
 LINES = r"(?<=[.:;!?])\s+|\n"
 
 
-def _known_sentences(text: Column, sentences: dict[str, str], ends: str) -> Column:
-    """Identifiers of the licence sentences of a text, in their order."""
-    starts = "|".join(sorted({words_only(s).split()[0] for s in sentences.values()}))
+def _parts(sentence: str) -> list[str]:
+    """Words of the pieces into which a text that holds this sentence is cut."""
+    return [part for part in map(words_only, re.split(WRAPPED, sentence)) if part]
+
+
+def _known_parts(text: Column, parts: dict[str, str], ends: str) -> Column:
+    """Marks of the known parts of a text, in their order, as one string."""
+    starts = "|".join(sorted({part.split()[0] for part in parts}))
     likely = F.filter(F.split(text, ends), lambda s: s.rlike(rf"(?i)^[^a-z0-9]*(?:{starts})\b"))
     plain = F.transform(likely, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    known = F.create_map(*[F.lit(x) for name, s in sentences.items() for x in (words_only(s), name)])
-    names = F.filter(F.transform(plain, lambda s: known[s]), lambda name: name.isNotNull())
-    return F.coalesce(names, F.array().cast("array<string>"))
+    known = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])
+    return F.coalesce(F.array_join(F.transform(plain, lambda s: known[s]), ""), F.lit(""))
 
 
 def scan_licenses(docs: DataFrame, sentences: dict[str, str] | None = None,
@@ -97,18 +102,22 @@ def scan_licenses(docs: DataFrame, sentences: dict[str, str] | None = None,
     met. Both are empty for a null or empty text; other columns are ignored.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
-    found = docs.select("doc_id", *[_known_sentences(F.col("text"), sentences, ends).alias(name)
-                                    for name, ends in (("wrapped", WRAPPED), ("lines", LINES))])
-    row = F.concat(F.lit("|"), F.array_join("wrapped", "|"), F.lit("||"), F.array_join("lines", "|"), F.lit("|"))
+    parts = {part: f"<{i}>" for i, part in enumerate(dict.fromkeys(
+        part for s in sentences.values() for part in _parts(s)))}
+    keys = {name: "".join(parts[part] for part in _parts(s)) for name, s in sentences.items()}
+    found = docs.select("doc_id", F.concat_ws("|", *[_known_parts(F.col("text"), parts, ends)
+                                                     for ends in (WRAPPED, LINES)]).alias("found"))
+    row = F.col("found")
+    places = F.array(*[F.struct(F.instr(row, key).alias("at"), F.lit(name).alias("name")) for name, key in keys.items()])
     met = []
     for i, (name, ids) in enumerate(rules):
-        key = "|" + "|".join(ids) + "|"
-        longer = [k for other, k in ((n, "|" + "|".join(x) + "|") for n, x in rules[:i]) if key in k and other != name]
+        key = "".join(keys[x] for x in ids)
+        longer = [k for other, k in ((n, "".join(keys[y] for y in x)) for n, x in rules[:i]) if key in k and other != name]
         hit = row.contains(key)
         for k in longer:
             hit = hit & ~row.contains(k)
         met.append(F.when(hit, F.lit(name)))
-    return found.select("doc_id", F.array_union("wrapped", "lines").alias("sentences"),
+    return found.select("doc_id", F.array_sort(F.filter(places, lambda p: p["at"] > 0))["name"].alias("sentences"),
                         F.array_distinct(F.array_compact(F.array(*met))).alias("licenses"))
 
 
