@@ -72,10 +72,12 @@ def words_only(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
-# Where a sentence ends: after a mark and before white space, or at an empty line. Lines can
-# also end one without a mark.
-WRAPPED = r"(?<=[.:;!?])\s+|\n\s*\n"
-LINES = r"(?<=[.:;!?])\s+|\n"
+# Where a sentence ends: after a mark and before white space, or at a line that is empty or
+# holds only comment marks. Lines can also end one without a mark. Up to three marks that
+# start a line are those of a comment and end nothing.
+MARK = r"(?<=[.:;!?])(?<!\n[;!])(?<!\n[;!]{2})(?<!\n[;!]{3})\s+"
+WRAPPED = MARK + r"|\n[\s#*/;%!<>\"'-]*\n"
+LINES = MARK + r"|\n"
 
 
 def _parts(sentence: str) -> list[str]:
