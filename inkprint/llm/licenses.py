@@ -73,25 +73,30 @@ def words_only(sentence: str) -> str:
 
 
 # Where a sentence ends: after a mark and before white space, or at a line that is empty or
-# holds only comment marks. Lines can also end one without a mark. Up to three marks that
-# start a line are those of a comment and end nothing.
-MARK = r"(?<=[.:;!?])(?<!\n[;!])(?<!\n[;!]{2})(?<!\n[;!]{3})\s+"
-WRAPPED = MARK + r"|\n[\s#*/;%!<>\"'-]*\n"
-LINES = MARK + r"|\n"
+# holds only comment marks. Up to three marks that start a line are those of a comment and
+# end nothing.
+SENTENCE_END = r"(?<=[.:;!?])(?<!\n[;!])(?<!\n[;!]{2})(?<!\n[;!]{3})\s+|\n[\s#*/;%!<>\"'-]*\n"
 
 
 def _parts(sentence: str) -> list[str]:
     """Words of the pieces into which a text that holds this sentence is cut."""
-    return [part for part in map(words_only, re.split(WRAPPED, sentence)) if part]
+    return [part for part in map(words_only, re.split(SENTENCE_END, sentence)) if part]
 
 
-def _known_parts(text: Column, parts: dict[str, str], ends: str) -> Column:
-    """Marks of the known parts of a text, in their order, as one string."""
+def _known_parts(text: Column, parts: dict[str, str]) -> Column:
+    """Marks of the known parts of a text, in their order, as one string.
+
+    A line can be a sentence without an end mark, so the lines of a sentence are looked up
+    before the whole. What this or the text repeats at once counts as one.
+    """
     starts = "|".join(sorted({part.split()[0] for part in parts}))
-    likely = F.filter(F.split(text, ends), lambda s: s.rlike(rf"(?i)^[^a-z0-9]*(?:{starts})\b"))
+    lines = F.flatten(F.transform(F.split(text, SENTENCE_END), lambda s: F.when(
+        s.contains("\n"), F.concat(F.split(s, "\n"), F.array(s))).otherwise(F.array(s))))
+    likely = F.filter(lines, lambda s: s.rlike(rf"(?i)^[^a-z0-9]*(?:{starts})\b"))
     plain = F.transform(likely, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
     known = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])
-    return F.coalesce(F.array_join(F.transform(plain, lambda s: known[s]), ""), F.lit(""))
+    marks = F.array_join(F.transform(plain, lambda s: known[s]), "")
+    return F.coalesce(F.regexp_replace(marks, r"(<\d+>)\1+", "$1"), F.lit(""))
 
 
 def scan_licenses(docs: DataFrame, sentences: dict[str, str] | None = None,
@@ -99,26 +104,25 @@ def scan_licenses(docs: DataFrame, sentences: dict[str, str] | None = None,
     """`doc_id`, `sentences` and `licenses` for every row of `docs`.
 
     `sentences` holds the identifiers of the known licence sentences of `text`, each once, and
-    `licenses` the licences whose rules they meet, each once, in the order of the rules. A
-    rule that is part of a longer one of another licence counts only where that one is not
-    met. Both are empty for a null or empty text; other columns are ignored.
+    `licenses` the licences whose rules they meet, each once, in the order of the rules.
+    Sentences that meet a rule do not count for a shorter one of another licence that is part
+    of it. Both are empty for a null or empty text; other columns are ignored.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
     parts = {part: f"<{i}>" for i, part in enumerate(dict.fromkeys(
         part for s in sentences.values() for part in _parts(s)))}
     keys = {name: "".join(parts[part] for part in _parts(s)) for name, s in sentences.items()}
-    found = docs.select("doc_id", F.concat_ws("|", *[_known_parts(F.col("text"), parts, ends)
-                                                     for ends in (WRAPPED, LINES)]).alias("found"))
+    found = docs.select("doc_id", _known_parts(F.col("text"), parts).alias("found"))
     row = F.col("found")
     places = F.array(*[F.struct(F.instr(row, key).alias("at"), F.lit(name).alias("name")) for name, key in keys.items()])
     met = []
     for i, (name, ids) in enumerate(rules):
-        key = "".join(keys[x] for x in ids)
-        longer = [k for other, k in ((n, "".join(keys[y] for y in x)) for n, x in rules[:i]) if key in k and other != name]
-        hit = row.contains(key)
-        for k in longer:
-            hit = hit & ~row.contains(k)
-        met.append(F.when(hit, F.lit(name)))
+        key, left = "".join(keys[x] for x in ids), row
+        for other, longer in rules[:i]:
+            taken = "".join(keys[x] for x in longer)
+            if key in taken and other != name:
+                left = F.replace(left, F.lit(taken), F.lit("|"))
+        met.append(F.when(left.contains(key), F.lit(name)))
     return found.select("doc_id", F.array_sort(F.filter(places, lambda p: p["at"] > 0))["name"].alias("sentences"),
                         F.array_distinct(F.array_compact(F.array(*met))).alias("licenses"))
 
