@@ -8,7 +8,7 @@ contains most of its 4-grams, after the hits expected by chance are taken off.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,11 +74,22 @@ class LanguageFilter:
         return self.languages[best], float(share[best])
 
 
+def even_share(sizes: Iterable[int], total: int) -> float:
+    """The most that each group may give so that all give `total` together; small ones give all."""
+    sizes = sorted(sizes)
+    for i, size in enumerate(sizes):
+        if size * (len(sizes) - i) > total:
+            return total / (len(sizes) - i)
+        total -= size
+    return sizes[-1]
+
+
 def train(docs: DataFrame, max_documents: int = 20_000) -> LanguageFilter:
     """A filter learned from `text`, `lang` of `docs`; rows with a null in either are left out.
 
-    At most about `max_documents` rows are read, chosen by a hash of their `doc_id`. Raises
-    ValueError without any labelled text or with more than 63 languages.
+    At most about `max_documents` rows are read, chosen by a hash of their `doc_id`: all rows of
+    rare languages and equally many of each other one. Raises ValueError without any labelled
+    text or with more than 63 languages.
     """
     labelled = docs.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n"))
@@ -87,8 +98,9 @@ def train(docs: DataFrame, max_documents: int = 20_000) -> LanguageFilter:
         raise ValueError(f"1 to {MAX_LANGUAGES} languages are needed, found {len(sizes)}")
     languages = sorted(sizes)
     parts = 1_000_000
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < parts * max_documents / sum(sizes.values())
-    counts = (labelled.filter(chosen | F.lit(sum(sizes.values()) <= max_documents))
+    share = even_share(sizes.values(), max_documents)
+    taken = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, parts * min(share / n, 1.0))])
+    counts = (labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < taken[F.col("lang")])
               .mapInArrow(_count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     counts = stored(counts, "language_grams")
