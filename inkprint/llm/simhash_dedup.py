@@ -46,16 +46,23 @@ def fingerprint(text: bytes | None, size: int = 3) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
+def _row_key() -> Column:
+    """Tells rows with the same `doc_id`, or with none, apart by their text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def fingerprints(docs: DataFrame, size: int = 3) -> DataFrame:
-    """`doc_id` and `fingerprint` (a 64-bit pattern held in a signed long) of every text."""
+    """`doc_id`, `fingerprint` (a 64-bit pattern held in a signed long) and `row_key` of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t, size) for t in batch.column("text").cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").cast(pa.int64()),
-                                              "fingerprint": np.array(found, np.uint64).view(np.int64)})
+                                              "fingerprint": np.array(found, np.uint64).view(np.int64),
+                                              "row_key": batch.column("row_key")})
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select("doc_id", "text", _row_key().alias("row_key")).mapInArrow(
+        run, "doc_id long, fingerprint long, row_key long")
 
 
 def _files(fingerprint: Column) -> Column:
@@ -111,6 +118,18 @@ def _links_in_full_files(distinct: DataFrame) -> DataFrame:
             .filter("a < b"))
 
 
+def _components(found: DataFrame) -> DataFrame:
+    """`fingerprint`, `component` and `first` for every distinct fingerprint of `found`.
+
+    `first` is the row with the smallest `doc_id`, one without an id only if no other is there.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = stored(found.groupBy("fingerprint").agg(F.min(order).alias("first")), "first_of_fingerprint")
+    groups = components(links(first))
+    return first.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 3) -> DataFrame:
     """`doc_id`, `fingerprint` and `component_id` for every row of `docs`.
 
@@ -119,23 +138,27 @@ def near_duplicates(docs: DataFrame, size: int = 3) -> DataFrame:
     fingerprint 0 and are linked like any other. Other columns are ignored.
     """
     found = stored(fingerprints(docs, size), "fingerprints")
-    first = stored(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "first_of_fingerprint")
-    groups = components(links(first))
     # components are numbered by fingerprint; their smallest document names them
-    of_print = first.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
-    named = of_print.groupBy("component").agg(F.min("first").alias("component_id"))
+    of_print = _components(found)
+    named = of_print.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
     names = of_print.join(named, "component").select("fingerprint", "component_id")
     return found.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 3) -> DataFrame:
-    """The rows of `docs`, all columns, without near-duplicates: the smallest `doc_id` stays.
+    """The rows of `docs`, all columns, without near-duplicates: one row of each group stays.
 
-    Rows that repeat this `doc_id` stay as one.
+    That is the row with the smallest `doc_id`, then the smallest fingerprint. A row without an
+    id stays if no row of its group has one. Different texts that share an id are rows of their
+    own; rows that repeat both id and text stay as one.
     """
-    firsts = near_duplicates(docs, size).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(firsts, "doc_id", "left_semi")
+    of_print = _components(stored(fingerprints(docs, size), "fingerprints"))
+    order = F.struct("first.no_id", "first.doc_id", "fingerprint", "first.row_key")
+    id_or_zero = F.coalesce("doc_id", F.lit(0)).cast("long").alias("id")  # the key tells null from 0
+    kept = (of_print.groupBy("component").agg(F.min(order).alias("kept")).select("kept.doc_id", "kept.row_key")
+            .select(id_or_zero, "row_key"))
+    rows = docs.select(id_or_zero, _row_key().alias("row_key"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["id", "row_key"]).join(kept, ["id", "row_key"], "left_semi").select("row.*")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
