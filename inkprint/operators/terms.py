@@ -138,6 +138,21 @@ def label_token_concat(rows: DataFrame) -> DataFrame:
             .withColumn("n_tokens", F.size("tokens").cast("bigint")))
 
 
+def label_token_positions(rows: DataFrame) -> DataFrame:
+    """label, position (from 0), token: the sequences of `label_token_concat` as rows.
+
+    Tokens are numbered within their file and moved on by the tokens of the author's earlier
+    files, so no task holds more than one file's tokens or an author's list of files.
+    """
+    earlier = Window.partitionBy("label").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (rows.groupBy("label", F.col("path").alias("file")).agg(F.count(F.lit(1)).alias("n"))
+             .select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    in_file = F.row_number().over(Window.partitionBy("path").orderBy("line_no", "token"))
+    numbered = rows.select("label", "path", "token", in_file.alias("place"))
+    return (numbered.join(files, numbered["path"].eqNullSafe(files["file"]))
+            .select("label", (F.col("before") + F.col("place") - 1).alias("position"), "token"))
+
+
 def join_tokens(rows: DataFrame) -> DataFrame:
     """path, n_lines, text: each token file rebuilt with one token per line."""
     return (rows.groupBy("path")

@@ -225,6 +225,10 @@ def label_token_concat(spark: SparkSession, folder: str) -> DataFrame:
     return M.label_token_concat(_rows(spark, folder))
 
 
+def label_token_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return M.label_token_positions(_rows(spark, folder))
+
+
 def join_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return M.join_tokens(_rows(spark, folder))
 

@@ -194,3 +194,11 @@ def test_marker_share_outliers(spark):
     low, high = out[0]["low"], out[0]["high"]
     shares = [t.split().count("на") / len(t.split()) for t in texts[:30]]
     assert all(low <= s <= high for s in shares) and out[0]["share"] == 1.0
+
+
+def test_token_positions_spell_out_the_joined_sequences(spark):
+    rows = spark.createDataFrame(
+        [("b", 1, 1, "x"), ("b", 2, 1, "y"), ("a", 2, 1, "z"), ("a", 1, 1, "x"), ("c", 1, 2, "w"), ("d", 1, None, "v"),
+         ("a", 1, 1, "a")], "path string, line_no int, label int, token string")
+    got = sorted((r.label or 0, r.position, r.token) for r in M.label_token_positions(rows).collect())
+    assert got == sorted((r.label or 0, i, t) for r in M.label_token_concat(rows).collect() for i, t in enumerate(r.tokens))
