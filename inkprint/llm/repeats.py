@@ -19,7 +19,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkprint.llm.suffix_array import suffix_array
@@ -83,15 +83,34 @@ def anchors(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]
 
 
 def _find_anchors(length: int):
+    """Rows for the anchors of a batch of texts, each with a `key` under which to look for its like.
+
+    An anchor that stands in several of the batch's documents is `known` to be shared. Only the
+    first of its rows then has the anchor as key. The others need no looking for and get keys of
+    their own, so that a very common anchor does not bring all its rows to one task.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for text, anchor, start, passages, place in anchors(texts, length):
-                rows = pa.array(text)
-                yield pa.RecordBatch.from_pydict({
-                    "anchor": anchor, "doc_id": batch.column("doc_id").take(rows),
-                    "text_key": batch.column("text_key").take(rows),
-                    "span": (start << 16) + (passages << 8) + place})
+            ids, text_key = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
+            found = list(anchors(texts, length))
+            if not found:
+                continue
+            text, anchor, start, passages, place = map(np.concatenate, zip(*found))
+            order = np.lexsort((ids[text], anchor))
+            new = np.append(True, np.diff(anchor[order]) != 0)
+            first = np.flatnonzero(new)
+            last = np.append(first[1:], len(order)) - 1
+            shared = ids[text[order[first]]] < ids[text[order[last]]]
+            known = np.empty(len(order), bool)
+            known[order] = np.repeat(shared, last - first + 1)
+            key = anchor.copy()
+            spread = order[~new & known[order]]
+            key[spread] = text_key[text[spread]] + start[spread]
+            yield pa.RecordBatch.from_pydict({
+                "key": key, "anchor": anchor, "known": known, "doc_id": ids[text],
+                "text_key": text_key[text], "span": (start << 16) + (passages << 8) + place})
 
     return run
 
@@ -99,22 +118,20 @@ def _find_anchors(length: int):
 def _cut_fragments(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, columns = [], {"anchor": [], "start": [], "place": [], "fragment": []}
-            for row, (text, found) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("text", "found")))):
-                for hit in found:
-                    start, passages, place = hit["span"] >> 16, hit["span"] >> 8 & 255, hit["span"] & 255
-                    rows.append(row)
-                    for name, value in zip(columns, (hit["anchor"], start, place, text[start:start + passages + length - 1])):
-                        columns[name].append(value)
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-            taken = {c: batch.column(c).take(pa.array(rows, pa.int32())) for c in ("doc_id", "text_key")}
-            yield pa.RecordBatch.from_pydict(
-                taken | {name: pa.array(values, t) for (name, values), t in zip(columns.items(), types)})
+            texts, found = batch.column("text").to_pylist(), batch.column("found")
+            rows = np.repeat(np.arange(len(texts)), found.value_lengths().to_numpy())
+            hits = found.flatten()
+            span = hits.field("span").to_numpy()
+            start, passages = span >> 16, span >> 8 & 255
+            fragments = [texts[row][a:b] for row, a, b in zip(rows.tolist(), start.tolist(), (start + passages + length - 1).tolist())]
+            taken = {c: batch.column(c).take(pa.array(rows)) for c in ("doc_id", "text_key")}
+            yield pa.RecordBatch.from_pydict(taken | {"anchor": hits.field("anchor"), "start": start,
+                                                      "place": (span & 255).astype(np.int32), "fragment": pa.array(fragments, pa.binary())})
 
     return run
 
 
-def first_holders(fragments: list[tuple[bytes, int, int]], length: int, anchor: int = ANCHOR) -> list[list[int]]:
+def first_holders(fragments: list[tuple[bytes, int, int]], length: int, anchor: int = ANCHOR) -> list[np.ndarray]:
     """For every passage of each fragment, the smallest id among the fragments that hold it.
 
     A fragment is its bytes, the place of its anchor and an id. Passages of `length` bytes are
@@ -123,44 +140,32 @@ def first_holders(fragments: list[tuple[bytes, int, int]], length: int, anchor:
     """
     names: dict[bytes, int] = {}
     numbers: list[int] = []
-    starts, owners = [], []
     for owner, (text, place, _) in enumerate(fragments):
-        name = names.setdefault(text[place:place + anchor], len(names) + 256)
-        starts.append(len(numbers))
         numbers += text[:place]
-        numbers.append(name)
+        numbers.append(names.setdefault(text[place:place + anchor], len(names) + 256))
         numbers += text[place + anchor:]
-        numbers.append(-len(fragments) + owner)  # ends differ, and none equals a byte
-        owners += [owner] * (len(numbers) - len(owners))
+        numbers.append(owner - len(fragments))  # ends differ, and none equals a byte
     numbers.append(-len(fragments) - 1)
-    held = [[0] * (len(text) - length + 1) for text, _, _ in fragments]
-    size = length - anchor + 1
-    together: list[tuple[int, int]] = []
-    last = None
-
-    def settle() -> None:
-        smallest = min(fragments[owner][2] for owner, _ in together)
-        for owner, passage in together:
-            held[owner][passage] = smallest
-
-    for suffix in suffix_array(np.array(numbers))[1:]:
-        owner = owners[suffix]
-        passage = suffix - starts[owner]
-        if passage >= len(held[owner]):
-            continue
-        content = numbers[suffix:suffix + size]
-        if content != last:
-            if together:
-                settle()
-            together, last = [], content
-        together.append((owner, passage))
-    if together:
-        settle()
-    return held
+    text = np.array(numbers)
+    sizes = np.array([len(t) - anchor + 2 for t, _, _ in fragments])
+    owners = np.repeat(np.arange(len(fragments)), sizes)
+    passage = np.arange(len(owners)) - np.repeat(sizes.cumsum() - sizes, sizes)
+    whole = passage < sizes[owners] - 1 - (length - anchor)  # enough of the fragment follows
+
+    order = np.array(suffix_array(text)[1:])
+    order = order[whole[order]]
+    ordered = np.lib.stride_tricks.sliding_window_view(text, length - anchor + 1)[order]
+    new = np.append(True, (ordered[1:] != ordered[:-1]).any(1))
+    first = np.flatnonzero(new)
+    ids = np.array([doc_id for _, _, doc_id in fragments])
+    smallest = np.empty(len(owners), np.int64)
+    smallest[order] = np.repeat(np.minimum.reduceat(ids[owners[order]], first), np.diff(np.append(first, len(order))))
+    return np.split(smallest[whole], (sizes - 1 - (length - anchor)).cumsum()[:-1])
 
 
 def _compare(length: int):
-    """Adds to each fragment the first holder of each of its passages; rows come sorted by anchor."""
+    """Adds to each fragment the first holder of each of its passages, or one for all of them if its
+    anchor has no other fragment. Rows come sorted by anchor."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -182,7 +187,7 @@ def _compare(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for alone, block in blocks(batches):
-            held = [[row[3]] * (len(row[1]) - length + 1) for row in alone]
+            held = [[row[3]] for row in alone]
             held += first_holders([row[1:] for row in block], length) if block else []
             yield pa.RecordBatch.from_pydict({
                 "anchor": pa.array([row[0] for row in alone + block], pa.int64()),
@@ -192,27 +197,26 @@ def _compare(length: int):
     return run
 
 
+def _removed_runs(found: pa.StructArray, length: int) -> list[list[int]]:
+    """Start and end of each run of bytes that the repeated passages cover in a text."""
+    bits = found.field("repeated").to_numpy().astype("<i8").view(np.uint8).reshape(-1, 8)
+    hit, passage = np.nonzero(np.unpackbits(bits, axis=1, bitorder="little"))
+    starts = np.sort(found.field("start").to_numpy()[hit] + passage)
+    apart = np.flatnonzero(np.diff(starts) > length)
+    return np.stack([starts[np.append(0, apart + 1)], starts[np.append(apart, len(starts) - 1)] + length], 1).tolist()
+
+
 def _remove(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, kept = [], []
-            for text, copy, found in zip(*(batch.column(c).to_pylist() for c in ("text", "copy", "found"))):
-                covered = np.zeros(len(text) + 2, np.int32)  # one place before the text, one after
-                if copy and len(text) >= length:
-                    covered[1:-1] = 1
-                elif found:
-                    starts = np.concatenate([
-                        hit["start"] + np.flatnonzero(np.array([hit["repeated"] >> i & 1 for i in range(64)])) for hit in found])
-                    np.add.at(covered, starts + 1, 1)
-                    np.add.at(covered, np.minimum(starts + length + 1, len(text) + 1), -1)
-                    covered = np.minimum(covered.cumsum(), 1)
-                    covered[-1] = 0
-                edges = np.flatnonzero(np.diff(covered)).reshape(-1, 2).tolist()
-                removed.append([{"start": a, "end": b} for a, b in edges])
-                ends = [0, *(x for edge in edges for x in edge), len(text)]
+            removed, kept, texts = [], [], batch.column("text").to_pylist()
+            for text, copy, found in zip(texts, batch.column("copy").to_pylist(), batch.column("found")):
+                runs = [[0, len(text)]] if copy else _removed_runs(found.values, length) if found.is_valid else []
+                removed.append([{"start": a, "end": b} for a, b in runs])
+                ends = [0, *(x for run in runs for x in run), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2])))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "n_bytes": pa.array([len(t) for t in batch.column("text").to_pylist()], pa.int64()),
+                "doc_id": batch.column("doc_id"), "n_bytes": pa.array(map(len, texts), pa.int64()),
                 "removed": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                 "kept": pa.array(kept, pa.binary())})
 
@@ -242,10 +246,10 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     distinct = (rows.join(firsts, "digest", "left").filter("doc_id = coalesce(first_id, doc_id)")
                 .select("doc_id", "text", "text_key"))
 
-    found = distinct.mapInArrow(_find_anchors(length), "anchor long, doc_id long, text_key long, span long")
-    shared = stored(found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-                    .filter("a < b").select("anchor"), "shared_anchors")
-    hits = (found.join(shared, "anchor").groupBy("doc_id", "text_key")
+    found = distinct.mapInArrow(_find_anchors(length), "key long, anchor long, known boolean, doc_id long, text_key long, span long")
+    like = Window.partitionBy("key")
+    shared = F.max("known").over(like) | (F.min("doc_id").over(like) < F.max("doc_id").over(like))
+    hits = (found.withColumn("shared", shared).filter("shared").groupBy("doc_id", "text_key")
             .agg(F.collect_set(F.struct("anchor", "span")).alias("found")))
     cut = stored(distinct.join(hits, ["doc_id", "text_key"]).mapInArrow(
         _cut_fragments(length), "doc_id long, text_key long, anchor long, start long, place int, fragment binary"), "fragments")
@@ -258,13 +262,14 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
               .select("doc_id", "text_key", (F.col("start") + F.col("i")).alias("start"), F.lit(0).alias("place"),
                       F.substring("fragment", F.col("i") + 1, F.lit(length)).alias("fragment"))
               .withColumn("anchor", F.xxhash64("fragment")))
-    fragments = stored(cut.join(crowded, "anchor", "left_anti").unionByName(single), "bounded_fragments")
+    fragments = cut.join(crowded, "anchor", "left_anti").unionByName(single)
 
     compared = (fragments.groupBy("anchor", "fragment", "place").agg(F.min("doc_id").alias("first"))
                 .repartition("anchor").sortWithinPartitions("anchor")
                 .mapInArrow(_compare(length), "anchor long, fragment binary, held array<long>"))
-    repeated = F.expr("aggregate(sequence(0, size(held) - 1), 0L, "
-                      "(bits, i) -> bits | if(held[i] < doc_id, shiftleft(1L, i), 0L))")
+    repeated = F.expr(f"if(size(held) = 1, if(held[0] < doc_id, shiftleft(1L, octet_length(fragment) - {length - 1}) - 1, 0L), "
+                      "aggregate(sequence(0, size(held) - 1), 0L, "
+                      "(bits, i) -> bits | if(held[i] < doc_id, shiftleft(1L, i), 0L)))")
     spans = (fragments.join(compared, ["anchor", "fragment"]).select("doc_id", "text_key", "start", repeated.alias("repeated"))
              .filter("repeated <> 0").groupBy("doc_id", "text_key")
              .agg(F.collect_list(F.struct("start", "repeated")).alias("found")))
