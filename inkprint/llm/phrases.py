@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from inkprint.llm.tables import read_table, stored
 
-TABLE_BITS = 27
+TABLE_BITS = 25
 SAMPLED = 4  # one document in so many proposes phrases
 _CUTS = b".,;:!?\n\x0b\x0c\r"
 _CUT = b"\xff"  # stands between pieces of text; never part of UTF-8
@@ -164,6 +164,7 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int = 4, proposed: D
                    .groupBy("lang", "phrase", "held").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("phrase") == "")))
         words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
         found.append(stored(counted.withColumn("words", words), "frequent_phrases"))
+        tables.destroy()
         missed = found[-1].filter(~F.col("held") & (F.col("words") < longest))
         if missed.isEmpty():
             return reduce(DataFrame.unionAll, found).select("lang", "phrase", "words", "n")

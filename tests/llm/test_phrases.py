@@ -52,7 +52,7 @@ def expected(made, least, best):
             yield lang, rank, phrase.decode(), -a, l, r, total[lang], -score
 
 
-@pytest.mark.parametrize("least, best, bits", [(30, 2000, 27), (5, 7, 27), (12, 2000, 15)])
+@pytest.mark.parametrize("least, best, bits", [(30, 2000, 25), (5, 7, 25), (12, 2000, 15)])
 def test_phrases_match_plain_counting(spark, monkeypatch, least, best, bits):
     monkeypatch.setattr(phrases, "TABLE_BITS", bits)
     made = rows()
