@@ -14,6 +14,9 @@ from inkprint.functions import text as T
 from inkprint.plans.tables import Tables
 from inkprint.session import work_dir
 from inkprint.sources import articles as A
+from inkprint.sources.files import write_files
+from inkprint.sources.folders import read_token_folder
+
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
@@ -113,30 +116,23 @@ def author_lemma_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- per-document outputs
 
 def write_documents(docs: DataFrame, column: str, out: str) -> None:
-    """Writes each document's list `column` as its own text output, one item per line,
-    under `<out>/split=<split>/name=<base name>/`. Replaces all earlier output in `out`; a
-    document without an item has none."""
-    (docs.where(F.size(column) > 0)
-     .select(F.coalesce("split", F.lit("")).alias("split"), T.base_name("path").alias("name"),
-             F.array_join(column, "\n").alias("value"))
-     .repartition("split", "name")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("split", "name").text(out))
+    """Writes each document's list `column` as a text file `<out>/files/<split>/<base name>`, one
+    item per line. Replaces all earlier output in `out`; a document without an item has none."""
+    write_files(docs.where(F.size(column) > 0).select(
+        F.concat_ws("/", "split", T.base_name("path")).alias("path"),
+        F.concat(F.array_join(column, "\n"), F.lit("\n")).alias("content")), out)
 
 
 def read_documents(spark: SparkSession, out: str, prefix: str = "corpus/tokens") -> DataFrame:
-    """Reads outputs of write_documents back: path '<prefix>/<split>/<name>', line_no, token."""
-    raw = spark.read.schema("value string, split string, name string").text(out, wholetext=True)
-    named = raw.select(F.concat_ws("/", F.lit(prefix), "split", "name").alias("path"), "value")
-    lines = F.split(F.regexp_replace("value", "\n\\z", ""), "\n", -1)
-    return (T.explode_rows(named, ["path"], lines, "pos", "token")
-            .select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "token"))
+    """Reads the files of write_documents back: path '<prefix>/<split>/<name>', line_no, token."""
+    return read_token_folder(spark, f"{out}/files").select(
+        F.concat_ws("/", F.lit(prefix), "path").alias("path"), "line_no", "token")
 
 
 def write_token_table(docs: DataFrame, column: str, out: str, prefix: str = "corpus/tokens") -> None:
     """Writes each document's list as rows (path, line_no, token) of one Parquet table
-    partitioned by split: the layout for very many documents, where one folder per
-    document would overwhelm the file system. Replaces all earlier output in `out`."""
+    partitioned by split: the layout for very many documents, where one file for each would
+    overwhelm the file system. Replaces all earlier output in `out`."""
     named = docs.select(
         F.concat_ws("/", F.lit(prefix), F.coalesce("split", F.lit("")), T.base_name("path")).alias("path"),
         F.coalesce("split", F.lit("")).alias("split"), column)

@@ -12,20 +12,17 @@ from pyspark.sql import functions as F
 from inkprint.config import LINE_BREAK
 from inkprint.functions import text as T
 from inkprint.sources.articles import with_path_parts
+from inkprint.sources.files import read_files
 
 
 def read_article_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """path, content, length, modified, ingested: every file below `folder` with content.
+    """path, content, length, modified, ingested: every file below `folder`, empty ones included.
 
-    Spark's file listing passes over files of zero bytes, so these have no row. `content` holds a file's bytes unchanged; `ingested` is the time of reading.
+    `content` holds a file's bytes unchanged; `ingested` is the time of reading.
     """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        F.expr(f"substring(path, {len(root.rstrip('/')) + 2})").alias("path"), "content",
-        F.octet_length("content").cast("bigint").alias("length"),
-        F.col("modificationTime").alias("modified"), F.current_timestamp().alias("ingested"))
+    return read_files(spark, folder).select(
+        "path", "content", F.octet_length("content").cast("bigint").alias("length"), "modified",
+        F.current_timestamp().alias("ingested"))
 
 
 def read_token_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +31,7 @@ def read_token_folder(spark: SparkSession, folder: str) -> DataFrame:
     Lines end at LF, CRLF or a lone CR and are kept unchanged, empty ones included; an empty
     file has none.
     """
-    files = read_article_folder(spark, folder).where(F.col("length") > 0).select(
+    files = read_files(spark, folder).where(F.octet_length("content") > 0).select(
         "path", F.regexp_replace(F.col("content").cast("string"), f"({LINE_BREAK})\\z", "").alias("text"))
     lines = T.explode_rows(files, ["path"], F.split("text", LINE_BREAK, -1), "pos", "token")
     rows = lines.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "token")
