@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkprint.functions import text as T
+from inkprint.sources import articles as A
 
 
 def lowercase_text(lines: DataFrame) -> DataFrame:
@@ -50,6 +51,17 @@ def with_marker_counts(lines: DataFrame, markers: Sequence[str], keep: Sequence[
                        T.word_counts("tokens", markers).alias("counts"))
 
 
+def counted_lines(deliveries: DataFrame, markers: Sequence[str]) -> DataFrame:
+    """path, line_no, split, label, n_tokens, counts: the marker counts of every line of the
+    current readable files. Lines are counted where their file is read; its text is not moved."""
+    lines = F.when(A.read_reason().isNull(), T.split_lines(T.decode_utf8("content")))
+    counts = F.transform(F.transform(lines, lambda line: T.regex_tokens(line)), lambda tokens: F.struct(
+        F.size(tokens).cast("bigint").alias("n_tokens"), T.word_counts(tokens, markers).alias("counts")))
+    files = A.with_path_parts(A.newest_results(deliveries, lines=counts))
+    return T.explode_rows(files, ["path", "split", "label"], F.col("lines"), "pos", "line").select(
+        "path", (F.col("pos") + 1).cast("int").alias("line_no"), "split", "label", "line.n_tokens", "line.counts")
+
+
 def smoothed(counts: Column, n: Column, k: int, add: float = 1.0, pad_total: bool = True) -> Column:
     """(c + add) / (n + k) per count, or (c + add) / n when pad_total is False."""
     denom = (n + F.lit(k)) if pad_total else n
@@ -73,17 +85,15 @@ def _long_form(df: DataFrame, keys: Sequence[str], values: str, words: Sequence[
     return exploded.select(*cols)
 
 
-def marker_counts(lines: DataFrame, markers: Sequence[str]) -> DataFrame:
-    """path, line_no, marker, c: every line times every marker, zeros included."""
-    counted = with_marker_counts(lines, markers)
+def marker_counts(counted: DataFrame, markers: Sequence[str]) -> DataFrame:
+    """path, line_no, marker, c: every counted line times every marker, zeros included."""
     return _long_form(counted, ["path", "line_no"], "counts", markers, "c")
 
 
-def marker_frequencies(lines: DataFrame, markers: Sequence[str], word_name: str = "marker",
+def marker_frequencies(counted: DataFrame, markers: Sequence[str], word_name: str = "marker",
                        with_index: bool = False) -> DataFrame:
     """path, line_no, marker, value = c / N (0.0 for a line without tokens)."""
-    counted = with_marker_counts(lines, markers).select(
-        "path", "line_no", shares(F.col("counts"), F.col("n_tokens")).alias("values"))
+    counted = counted.select("path", "line_no", shares(F.col("counts"), F.col("n_tokens")).alias("values"))
     return _long_form(counted, ["path", "line_no"], "values", markers, "value",
                       word_name=word_name, with_index=with_index)
 
@@ -97,41 +107,35 @@ def feature_report(lines: DataFrame, markers: Sequence[str], head_chars: int = 1
         smoothed(F.col("counts"), F.col("n_tokens"), len(markers)).alias("features"))
 
 
-def marker_rate_quantiles(lines: DataFrame, markers: Sequence[str],
-                          levels: Sequence[float] = (0.25, 0.5, 0.75),
+def marker_share() -> Column:
+    """Share of a counted line's tokens that are markers; null for a line without tokens."""
+    hits = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, c: total + c)
+    return F.try_divide(hits.cast("double"), F.col("n_tokens").cast("double"))
+
+
+def marker_rate_quantiles(counted: DataFrame, levels: Sequence[float] = (0.25, 0.5, 0.75),
                           accuracy: int = 10_000) -> DataFrame:
     """label, n_lines, q25, q50, q75: quantiles of each author's per-line marker share.
 
-    Only lines with tokens count. percentile_approx keeps a bounded summary per task and
-    merges them, with rank error about 1/accuracy.
+    Only counted lines with tokens matter. percentile_approx keeps a bounded summary per task
+    and merges them, with rank error about 1/accuracy.
     """
-    vocab = F.array(*[F.lit(w) for w in markers])
-    toks = lines.select("label", T.regex_tokens("text").alias("tokens"))
-    rates = toks.where(F.size("tokens") > 0).select(
-        "label",
-        (F.size(F.filter("tokens", lambda t: F.array_contains(vocab, t))).cast("double")
-         / F.size("tokens").cast("double")).alias("rate"))
+    rates = counted.where("n_tokens > 0").select("label", marker_share().alias("rate"))
     q = F.percentile_approx("rate", list(levels), accuracy)
     agg = rates.groupBy("label").agg(F.count(F.lit(1)).alias("n_lines"), q.alias("q"))
     names = [f"q{int(round(p * 100))}" for p in levels]
     return agg.select("label", "n_lines", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def marker_share_outliers(lines: DataFrame, markers: Sequence[str], fence: float = 1.5,
-                          accuracy: int = 10_000) -> DataFrame:
+def marker_share_outliers(counted: DataFrame, fence: float = 1.5, accuracy: int = 10_000) -> DataFrame:
     """Lines whose marker share lies outside their author's fences q25 - fence*IQR and
     q75 + fence*IQR: candidates for misattributed or co-written passages.
 
     Columns: path, line_no, label, n_tokens, share, low, high. Only lines with tokens and
     a label count. The quartiles are one small row per author, joined back by label.
     """
-    vocab = F.array(*[F.lit(w) for w in markers])
-    toks = lines.where(F.col("label").isNotNull()).select(
-        "path", "line_no", "label", T.regex_tokens("text").alias("tokens"))
-    rated = toks.where(F.size("tokens") > 0).select(
-        "path", "line_no", "label", F.size("tokens").cast("bigint").alias("n_tokens"),
-        (F.size(F.filter("tokens", lambda t: F.array_contains(vocab, t))).cast("double")
-         / F.size("tokens").cast("double")).alias("share"))
+    rated = counted.where("n_tokens > 0 AND label IS NOT NULL").select(
+        "path", "line_no", "label", "n_tokens", marker_share().alias("share"))
     q = rated.groupBy("label").agg(F.percentile_approx("share", [0.25, 0.75], accuracy).alias("_q"))
     iqr = F.col("_q")[1] - F.col("_q")[0]
     fences = q.select("label", (F.col("_q")[0] - F.lit(fence) * iqr).alias("low"),

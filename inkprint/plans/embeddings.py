@@ -13,6 +13,7 @@ joined with the vector table and averaged.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -37,53 +38,70 @@ UNIT = 100  # shares of buckets are kept as hundredths
 
 
 def _near_buckets(rows: DataFrame, seed: int) -> DataFrame:
-    """word, near: per term, the square roots of its neighbours' shares of each bucket in
-    hundredths, and how often the term occurs (n)."""
+    """model, word, near, n: per model and term, the square roots of its neighbours' shares of
+    each bucket in hundredths, and how often the term occurs. Each file is in one model."""
     bucket = F.pmod(F.xxhash64("token", F.lit(seed)), F.lit(BUCKETS)).cast("int")
     order = Window.partitionBy("path").orderBy("pos", "token")
     near = F.array(*[f("bucket", k).over(order) for k in range(1, REACH + 1) for f in (F.lag, F.lead)])
-    pairs = (rows.select("path", "pos", "token", bucket.alias("bucket"))
-             .select(F.col("token").alias("word"), near.alias("near"))
-             .select("word", F.explode("near").alias("bucket")))
-    counts = pairs.groupBy("word").agg(
+    pairs = (rows.select("model", "path", "pos", "token", bucket.alias("bucket"))
+             .select("model", F.col("token").alias("word"), near.alias("near"))
+             .select("model", "word", F.explode("near").alias("bucket")))
+    counts = pairs.groupBy("model", "word").agg(
         (F.count(F.lit(1)) / (2 * REACH)).cast("long").alias("n"), F.greatest(F.count("bucket"), F.lit(1)).alias("_all"),
         F.array(*[F.count_if(F.col("bucket") == b) for b in range(BUCKETS)]).alias("_counts"))
-    return counts.select("word", "n", F.transform(
+    return counts.select("model", "word", "n", F.transform(
         "_counts", lambda c: F.round(UNIT * F.sqrt(c / F.col("_all"))).cast("long")).alias("near"))
 
 
-def _main_directions(terms: DataFrame, size: int) -> np.ndarray:
-    """The `size` directions along which the terms' buckets vary most, as columns."""
+def _main_directions(terms: DataFrame, size: int) -> dict[str, np.ndarray]:
+    """Per model, the `size` directions along which the terms' buckets vary most, as columns."""
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.array(batch.column("near").to_pylist(), np.int64).reshape(-1, BUCKETS)
-            x = np.c_[np.ones(len(x), np.int64), x]
-            total = (x * batch.column("n").to_numpy()[:, None]).T @ x
-            i, j = np.indices(total.shape)
-            yield pa.RecordBatch.from_pydict({"i": i.ravel(), "j": j.ravel(), "total": total.ravel()})
-
-    sums = np.zeros((BUCKETS + 1, BUCKETS + 1))
-    for row in (terms.select("n", "near").mapInArrow(products, "i long, j long, total long")
-                .groupBy("i", "j").agg(F.sum("total").alias("total")).collect()):
-        sums[row.i, row.j] = row.total
-    n = max(sums[0, 0], 1)
-    mean = sums[0, 1:] / n
-    _, directions = np.linalg.eigh(sums[1:, 1:] / n - np.outer(mean, mean))
-    main = directions[:, ::-1][:, :size]
-    return main * np.where(main[np.abs(main).argmax(0), range(size)] < 0, -1, 1)
+            models = np.array(batch.column("model").to_pylist())
+            near = np.array(batch.column("near").to_pylist(), np.int64).reshape(-1, BUCKETS)
+            for model in np.unique(models):
+                of = models == model
+                x = np.c_[np.ones(of.sum(), np.int64), near[of]]
+                total = (x * batch.column("n").to_numpy()[of, None]).T @ x
+                i, j = np.indices(total.shape)
+                yield pa.RecordBatch.from_pydict({"model": [str(model)] * total.size, "i": i.ravel(), "j": j.ravel(),
+                                                  "total": total.ravel()})
+
+    sums: dict[str, np.ndarray] = {}
+    for row in (terms.select("model", "n", "near").mapInArrow(products, "model string, i long, j long, total long")
+                .groupBy("model", "i", "j").agg(F.sum("total").alias("total")).collect()):
+        sums.setdefault(row.model, np.zeros((BUCKETS + 1, BUCKETS + 1)))[row.i, row.j] = row.total
+    main = {}
+    for model, of in sums.items():
+        mean = of[0, 1:] / of[0, 0]
+        _, directions = np.linalg.eigh(of[1:, 1:] / of[0, 0] - np.outer(mean, mean))
+        first = directions[:, ::-1][:, :size]
+        main[model] = first * np.where(first[np.abs(first).argmax(0), range(size)] < 0, -1, 1)
+    return main
+
+
+def fit_models(rows: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """model, word, vector: `size` finite numbers for every distinct token of each model.
+
+    `rows` holds `model, path, pos, token`, where the model is a few names at most and the same
+    for a whole file. The tokens are gone through once for all models, and the neighbour counts
+    are written once, for the directions and for the vectors. Terms with similar neighbours get
+    similar vectors. A term without a neighbour has zeros.
+    """
+    spark = rows.sparkSession
+    terms = write_table(_near_buckets(rows, seed), work_dir(spark, "features", "neighbours", uuid4().hex))
+    near, vector = F.col("near"), F.lit(None).cast("array<double>")
+    for model, main in _main_directions(terms, size).items():
+        directions = main / UNIT
+        vector = F.when(F.col("model") == model, F.array(*[
+            sum((near[b] * float(directions[b, i]) for b in range(BUCKETS)), F.lit(0.0)) for i in range(size)])).otherwise(vector)
+    return terms.select("model", "word", vector.alias("vector"))
 
 
 def fit_word_vectors(rows: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """word, vector: `size` finite numbers for every distinct token of `path, pos, token`.
-
-    Terms with similar neighbours get similar vectors. A term without a neighbour has zeros.
-    """
-    terms = _near_buckets(rows, seed)
-    main = _main_directions(terms, size) / UNIT
-    near = F.col("near")
-    return terms.select("word", F.array(*[
-        sum((near[b] * float(main[b, i]) for b in range(BUCKETS)), F.lit(0.0)) for i in range(size)]).alias("vector"))
+    """word, vector: `size` finite numbers for every distinct token of `path, pos, token`."""
+    return fit_models(rows.withColumn("model", F.lit("all")), size, seed).drop("model")
 
 
 def _sequence(rows: DataFrame) -> DataFrame:
@@ -111,19 +129,13 @@ def author_word_vectors(spark: SparkSession, folder: str, labels: Sequence[int]
     """model, word, vector: probe words looked up in one model per chosen author (trained
     on that author's train files) and in one 'unknown' model trained on all test files."""
     rows = scan_token_files(Tables(spark, folder).token_lines())
-    probes = _probe_words(spark, folder)
-    inputs = [(str(label), rows.where((F.col("split") == "train") & (F.col("label") == label)))
-              for label in labels]
-    inputs.append(("unknown", rows.where(F.col("split") == "test")))
-    parts = []
-    for name, subset in inputs:
-        found = fit_word_vectors(_sequence(subset), 3, seed)
-        parts.append(probes.join(found, "word", "left")
-                     .select(F.lit(name).alias("model"), "word", "vector"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    model = F.when(F.col("split") == "test", "unknown").when(
+        (F.col("split") == "train") & F.col("label").isin(*labels), F.col("label").cast("string"))
+    found = fit_models(rows.select(model.alias("model"), "path", F.col("line_no").alias("pos"), "token")
+                       .where("model IS NOT NULL"), 3, seed)
+    models = F.array(*[F.lit(str(name)) for name in (*labels, "unknown")])
+    return (_probe_words(spark, folder).select(F.explode(models).alias("model"), "word")
+            .join(found, ["model", "word"], "left").select("model", "word", "vector"))
 
 
 def _occurrences(docs: DataFrame, key: str = "path", tokens: str = "tokens") -> DataFrame:

@@ -29,6 +29,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return A.scan_lines(Tables(spark, folder).article_files())
 
 
+def _counted(spark: SparkSession, folder: str, markers: list[str]) -> DataFrame:
+    return L.counted_lines(Tables(spark, folder).article_files(), markers)
+
+
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
     return _token_rows(Tables(spark, folder).token_lines())
 
@@ -99,17 +103,19 @@ def token_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def marker_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return L.marker_counts(_lines(spark, folder), _markers(spark, folder))
+    markers = _markers(spark, folder)
+    return L.marker_counts(_counted(spark, folder, markers), markers)
 
 
 def marker_frequencies(spark: SparkSession, folder: str) -> DataFrame:
-    return L.marker_frequencies(_lines(spark, folder), _markers(spark, folder))
+    markers = _markers(spark, folder)
+    return L.marker_frequencies(_counted(spark, folder, markers), markers)
 
 
 def custom_marker_stage(spark: SparkSession, folder: str, list_name: str = CUSTOM_LIST) -> DataFrame:
     """Frequency features for any named list: path, line_no, index, word, value = c / N."""
     words = _markers(spark, folder, list_name)
-    return L.marker_frequencies(_lines(spark, folder), words, word_name="word", with_index=True)
+    return L.marker_frequencies(_counted(spark, folder, words), words, word_name="word", with_index=True)
 
 
 def feature_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -135,12 +141,12 @@ def correctness_tally(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_marker_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return L.marker_rate_quantiles(_lines(spark, folder), _markers(spark, folder))
+    return L.marker_rate_quantiles(_counted(spark, folder, _markers(spark, folder)))
 
 
 def author_marker_outliers(spark: SparkSession, folder: str, fence: float = 1.5) -> DataFrame:
     """Lines whose marker share is far outside their author's usual range."""
-    return L.marker_share_outliers(_lines(spark, folder), _markers(spark, folder), fence)
+    return L.marker_share_outliers(_counted(spark, folder, _markers(spark, folder)), fence)
 
 
 def train_test_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,15 +163,11 @@ def label_text_concat(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
     """split, label, n_files, n_rejected, n_bytes, n_lines, n_tokens over current files."""
-    files = A.current_files(Tables(spark, folder).article_files())
-    ok = F.col("reason").isNull()
-    decoded = A.with_path_parts(files).select(
-        "split", "label", ok.alias("ok"), F.when(ok, F.col("bytes")).alias("bytes"),
-        F.when(ok, T.decode_utf8("content")).alias("text"))
-    per_file = decoded.select(
-        "split", "label", "ok", "bytes",
-        F.when(F.col("ok"), F.size(T.split_lines("text"))).alias("lines"),
-        F.when(F.col("ok"), F.size(T.regex_tokens("text"))).alias("tokens"))
+    ok = A.read_reason().isNull()
+    text = F.when(ok, T.decode_utf8("content"))
+    per_file = A.with_path_parts(A.newest_results(
+        Tables(spark, folder).article_files(), ok=ok, bytes=F.when(ok, T.byte_count("content")),
+        lines=F.when(ok, F.size(T.split_lines(text))), tokens=F.when(ok, F.size(T.regex_tokens(text)))))
     return per_file.groupBy("split", "label").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.count_if(~F.col("ok")).alias("n_rejected"),
@@ -266,12 +268,11 @@ def marker_share_by_month(spark: SparkSession, folder: str, list_name: str = FRE
     author's style over time. Current readable files only; share is 0.0 without tokens."""
     markers = _markers(spark, folder, list_name)
     vocab = F.array(*[F.lit(m) for m in markers])
-    files = A.current_files(Tables(spark, folder).article_files()).where(F.col("reason").isNull())
-    toks = A.with_path_parts(files).select(
-        "label", _utc_month("modified").alias("month"),
-        T.regex_tokens(T.decode_utf8("content")).alias("tokens"))
-    per_file = toks.select("label", "month", F.size("tokens").alias("n"),
-                           F.size(F.filter("tokens", lambda t: F.array_contains(vocab, t))).alias("m"))
+    tokens = F.when(A.read_reason().isNull(), T.regex_tokens(T.decode_utf8("content")))
+    sizes = F.transform(F.array(tokens), lambda t: F.struct(
+        F.size(t).alias("n"), F.size(F.filter(t, lambda w: F.array_contains(vocab, w))).alias("m")))[0]
+    files = A.with_path_parts(A.newest_results(Tables(spark, folder).article_files(), readable=A.read_reason().isNull(), sizes=sizes))
+    per_file = files.where("readable").select("label", _utc_month("modified").alias("month"), "sizes.n", "sizes.m")
     return (per_file.groupBy("label", "month")
             .agg(F.count(F.lit(1)).alias("n_files"), F.sum("n").cast("bigint").alias("n_tokens"),
                  F.sum("m").cast("bigint").alias("n_markers"))

@@ -38,6 +38,19 @@ def newest_per_path(df: DataFrame, key: str = "path") -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
+def newest_results(deliveries: DataFrame, **results: Column) -> DataFrame:
+    """One row per path, its newest version: `path`, `modified` and the named `results`.
+
+    They are worked out from each delivery where it is read, so that only they are moved to find
+    the newest version, and never the content.
+    """
+    computed = deliveries.select("path", "modified", "ingested", "length", F.xxhash64("content").alias("_hash"),
+                                 *[column.alias(name) for name, column in results.items()])
+    order = [F.desc("modified"), F.desc("ingested"), F.desc_nulls_last("_hash"), F.desc_nulls_last("length")]
+    newest = computed.withColumn("_rank", F.row_number().over(Window.partitionBy("path").orderBy(*order)))
+    return newest.where("_rank = 1").select("path", "modified", *results)
+
+
 def read_reason(content: Column | str = "content", length: Column | str = "length") -> Column:
     """Why a delivery cannot be decoded: unreadable, truncated or invalid_utf8; else null."""
     content = F.col(content) if isinstance(content, str) else content

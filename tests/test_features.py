@@ -26,12 +26,13 @@ def values(df, key, value):
 
 
 def test_marker_counts_and_frequencies(spark, two_lines):
-    counts = values(L.marker_counts(two_lines, MARKERS), ["path", "marker"], "c")
+    counted = L.with_marker_counts(two_lines, MARKERS)
+    counts = values(L.marker_counts(counted, MARKERS), ["path", "marker"], "c")
     assert counts[("a/train/1_x", "не")] == 2
     assert counts[("a/train/1_x", "що")] == 0
     assert counts[("a/train/2_y", "що")] == 1
     assert len(counts) == 32
-    freqs = values(L.marker_frequencies(two_lines, MARKERS), ["path", "marker"], "value")
+    freqs = values(L.marker_frequencies(counted, MARKERS), ["path", "marker"], "value")
     assert freqs[("a/train/1_x", "не")] == pytest.approx(2 / 6)
     assert freqs[("a/train/2_y", "що")] == pytest.approx(1 / 5)
     assert freqs[("a/train/2_y", "від")] == 0.0
@@ -149,7 +150,7 @@ def test_rate_quantiles_within_rank_error(spark):
     texts = [" ".join(["на"] * k + ["x"] * (10 - k)) for k in range(11)] * 7
     lines = spark.createDataFrame([(f"p{i}", 1, "train", 5, t) for i, t in enumerate(texts)],
                                   "path string, line_no int, split string, label int, text string")
-    row = L.marker_rate_quantiles(lines, MARKERS).first()
+    row = L.marker_rate_quantiles(L.with_marker_counts(lines, MARKERS, ["label"])).first()
     rates = sorted(t.split().count("на") / 10 for t in texts)
 
     def exact(p):
@@ -189,7 +190,7 @@ def test_marker_share_outliers(spark):
     lines = spark.createDataFrame([(f"p{i}", 1, "train", 5, t) for i, t in enumerate(texts)]
                                   + [("q", 1, "test", None, "на на на")],
                                   "path string, line_no int, split string, label int, text string")
-    out = L.marker_share_outliers(lines, MARKERS).collect()
+    out = L.marker_share_outliers(L.with_marker_counts(lines, MARKERS, ["label"])).collect()
     assert [r["path"] for r in out] == ["p30"]
     low, high = out[0]["low"], out[0]["high"]
     shares = [t.split().count("на") / len(t.split()) for t in texts[:30]]

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from inkprint.config import FREQUENCY_PRESET
 from inkprint.plans import classify as C
 from inkprint.plans import embeddings as E
+from inkprint.plans.tables import Tables
+from inkprint.sources.token_files import scan_token_files
 
 MARKERS = "від навіть про які до та як із що під на не для за тому це".split()
 
@@ -119,3 +121,14 @@ def test_mean_vectors_skip_unknown_tokens(spark):
     got = {r["path"]: r["vector"] for r in E.mean_vectors(docs, vectors, 2).collect()}
     assert got["d1"] == pytest.approx([7 / 3, 10 / 3])
     assert got["d2"] == [0.0, 0.0] and got["d3"] == [0.0, 0.0]
+
+
+def test_tokens_are_gone_through_once_for_all_models(spark, tables_root, monkeypatch):
+    passes = []
+    monkeypatch.setattr(E, "_near_buckets", lambda rows, seed, count=E._near_buckets: passes.append(1) or count(rows, seed))
+    found = {(r["model"], r["word"]): r["vector"] for r in E.author_word_vectors(spark, f"{tables_root}/sf0.001").collect()}
+    assert len(passes) == 1 and {m for m, _ in found} == {"7", "12", "unknown"}
+    rows = scan_token_files(Tables(spark, f"{tables_root}/sf0.001").token_lines())
+    alone = E.fit_word_vectors(E._sequence(rows.where("split = 'train' AND label = 7")), 3)
+    assert {w: v for (m, w), v in found.items() if m == "7" and v} == {
+        r["word"]: r["vector"] for r in alone.where(alone.word.isin([w for _, w in found])).collect()}

@@ -38,9 +38,14 @@ def test_validation_shuffles_no_file_content(spark, folder):
     assert exchanges and not any("content" in line for line in exchanges)
 
 
-def test_marker_counts_tokenize_each_line_once(spark, folder):
-    plan = optimized(jobs.marker_counts(spark, folder))
-    assert plan.count("split(lower(") == 1
+@pytest.mark.parametrize("job", [jobs.marker_counts, jobs.marker_frequencies, jobs.custom_marker_stage, jobs.corpus_summary,
+                                 jobs.marker_share_by_month, jobs.approx_marker_rate_quantiles, jobs.author_marker_outliers])
+def test_articles_are_counted_where_they_are_read(spark, folder, job):
+    df = job(spark, folder)
+    plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert moved and not any(re.search("content|text", columns) for columns in moved)
+    assert optimized(df).count("split(lower(") <= physical(df).count("FileScan parquet")
 
 
 def test_token_counts_pre_aggregate_before_each_shuffle(spark, folder):
