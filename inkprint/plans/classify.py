@@ -104,6 +104,8 @@ def fit_indexed(train: DataFrame, preset: Preset, features_col: str = "features"
                 .select(features_col, label_key(label).alias("_label_key"))
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
+        if labelled.isEmpty():
+            raise ValueError("there is no labelled training row to fit a classifier to")
         indexer = StringIndexer(inputCol="_label_key", outputCol="_label_index",
                                 stringOrderType="alphabetAsc").fit(labelled)
         lr_model = _logistic(preset, features_col).fit(indexer.transform(labelled))
