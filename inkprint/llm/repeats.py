@@ -30,7 +30,7 @@ ANCHOR = 26
 # an anchor of its own, so that no task has to hold all fragments of a very common passage.
 MOST_FRAGMENTS = 2_000
 _AT_ONCE = 1 << 20  # bytes whose anchors are looked for together
-_BLOCK = 200_000  # fragments' bytes in one suffix array, but for the last anchor's
+_BLOCK = 60_000  # fragments' bytes in one suffix array, but for the last anchor's
 
 
 def _hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -93,7 +93,7 @@ def _find_anchors(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            ids, text_key = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
+            ids = batch.column("doc_id").to_numpy()
             found = list(anchors(texts, length))
             if not found:
                 continue
@@ -107,10 +107,9 @@ def _find_anchors(length: int):
             known[order] = np.repeat(shared, last - first + 1)
             key = anchor.copy()
             spread = order[~new & known[order]]
-            key[spread] = text_key[text[spread]] + start[spread]
-            yield pa.RecordBatch.from_pydict({
-                "key": key, "anchor": anchor, "known": known, "doc_id": ids[text],
-                "text_key": text_key[text], "span": (start << 16) + (passages << 8) + place})
+            key[spread] ^= np.uint64(0x9E3779B97F4A7C15).view(np.int64) * (ids[text[spread]] + (start[spread] << 20) + 1)
+            yield pa.RecordBatch.from_pydict({"key": key, "known": known, "doc_id": ids[text],
+                                              "span": (start << 16) + (passages << 8) + place})
 
     return run
 
@@ -120,13 +119,11 @@ def _cut_fragments(length: int):
         for batch in batches:
             texts, found = batch.column("text").to_pylist(), batch.column("found")
             rows = np.repeat(np.arange(len(texts)), found.value_lengths().to_numpy())
-            hits = found.flatten()
-            span = hits.field("span").to_numpy()
+            span = found.flatten().to_numpy()
             start, passages = span >> 16, span >> 8 & 255
             fragments = [texts[row][a:b] for row, a, b in zip(rows.tolist(), start.tolist(), (start + passages + length - 1).tolist())]
             taken = {c: batch.column(c).take(pa.array(rows)) for c in ("doc_id", "text_key")}
-            yield pa.RecordBatch.from_pydict(taken | {"anchor": hits.field("anchor"), "start": start,
-                                                      "place": (span & 255).astype(np.int32), "fragment": pa.array(fragments, pa.binary())})
+            yield pa.RecordBatch.from_pydict(taken | {"start": start, "place": (span & 255).astype(np.int32), "fragment": pa.array(fragments, pa.binary())})
 
     return run
 
@@ -180,7 +177,7 @@ def _compare(length: int):
             else:
                 block += same
                 size += sum(len(row[1]) for row in same)
-            if size > _BLOCK or len(alone) > _BLOCK // 10:
+            if size > _BLOCK or len(alone) > 20_000:
                 yield alone, block
                 alone, block, size = [], [], 0
         yield alone, block
@@ -238,21 +235,23 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     if not ANCHOR < length < ANCHOR + 64:
         raise ValueError(f"length must lie between {ANCHOR + 1} and {ANCHOR + 63}")
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
-                       F.sha2(text, 256).alias("digest"), F.xxhash64(text).alias("text_key"))
-    firsts = stored(rows.filter(F.octet_length("text") >= length).groupBy("digest")
-                    .agg(F.min("doc_id").alias("first_id"), F.count("doc_id").alias("n"))
-                    .filter("n > 1").drop("n"), "first_of_equal_texts")
-    distinct = (rows.join(firsts, "digest", "left").filter("doc_id = coalesce(first_id, doc_id)")
-                .select("doc_id", "text", "text_key"))
-
-    found = distinct.mapInArrow(_find_anchors(length), "key long, anchor long, known boolean, doc_id long, text_key long, span long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+    digests = rows.filter(F.octet_length("text") >= length).select("doc_id", "text_key", F.sha2("text", 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("doc_id").alias("n")).filter("n > 1")
+    copies = stored(digests.join(firsts, "digest").filter("doc_id > first_id").select("doc_id", "text_key").distinct(), "copies")
+    of_id = copies.groupBy("doc_id").agg(F.collect_set("text_key").alias("copies"))
+    distinct = (rows.filter("doc_id IS NOT NULL").join(of_id, "doc_id", "left")
+                .filter("copies IS NULL OR NOT array_contains(copies, text_key)").select("doc_id", "text", "text_key"))
+
+    # rows that share an id share their anchors, which may add fragments but no match that is not there
+    found = distinct.mapInArrow(_find_anchors(length), "key long, known boolean, doc_id long, span long")
     like = Window.partitionBy("key")
     shared = F.max("known").over(like) | (F.min("doc_id").over(like) < F.max("doc_id").over(like))
-    hits = (found.withColumn("shared", shared).filter("shared").groupBy("doc_id", "text_key")
-            .agg(F.collect_set(F.struct("anchor", "span")).alias("found")))
-    cut = stored(distinct.join(hits, ["doc_id", "text_key"]).mapInArrow(
-        _cut_fragments(length), "doc_id long, text_key long, anchor long, start long, place int, fragment binary"), "fragments")
+    hits = (found.withColumn("shared", shared).filter("shared").groupBy("doc_id").agg(F.collect_set("span").alias("found")))
+    whole = F.octet_length("fragment") >= length
+    cut = stored(distinct.join(hits, "doc_id").mapInArrow(
+        _cut_fragments(length), "doc_id long, text_key long, start long, place int, fragment binary")
+        .filter(whole).withColumn("anchor", F.xxhash64(F.expr(f"substring(fragment, place + 1, {ANCHOR})"))), "fragments")
 
     different = cut.groupBy("anchor", "fragment", "place").agg(F.min("doc_id").alias("first"))
     crowded = stored(different.groupBy("anchor").agg(F.count("*").alias("n")).filter(F.col("n") > MOST_FRAGMENTS)
@@ -273,8 +272,8 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     spans = (fragments.join(compared, ["anchor", "fragment"]).select("doc_id", "text_key", "start", repeated.alias("repeated"))
              .filter("repeated <> 0").groupBy("doc_id", "text_key")
              .agg(F.collect_list(F.struct("start", "repeated")).alias("found")))
-    return (rows.join(firsts, "digest", "left").join(spans, ["doc_id", "text_key"], "left")
-            .select("doc_id", "text", F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False)).alias("copy"), "found")
+    return (rows.join(copies.withColumn("copy", F.lit(True)), ["doc_id", "text_key"], "left").join(spans, ["doc_id", "text_key"], "left")
+            .select("doc_id", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "found")
             .mapInArrow(_remove(length), "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"))
 
 
