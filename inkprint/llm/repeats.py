@@ -251,25 +251,28 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     whole = F.octet_length("fragment") >= length
     cut = stored(distinct.join(hits, "doc_id").mapInArrow(
         _cut_fragments(length), "doc_id long, text_key long, start long, place int, fragment binary")
-        .filter(whole).withColumn("anchor", F.xxhash64(F.expr(f"substring(fragment, place + 1, {ANCHOR})"))), "fragments")
+        .filter(whole).withColumn("anchor", F.xxhash64(F.expr(f"substring(fragment, place + 1, {ANCHOR})")))
+        .withColumn("fragment_key", F.xxhash64("fragment")), "fragments")
 
-    different = cut.groupBy("anchor", "fragment", "place").agg(F.min("doc_id").alias("first"))
-    crowded = stored(different.groupBy("anchor").agg(F.count("*").alias("n")).filter(F.col("n") > MOST_FRAGMENTS)
-                     .select("anchor"), "crowded_anchors")
+    crowded = stored(cut.select("anchor", "fragment_key").distinct().groupBy("anchor").agg(F.count("*").alias("n"))
+                     .filter(F.col("n") > MOST_FRAGMENTS).select("anchor"), "crowded_anchors")
     single = (cut.join(crowded, "anchor", "left_semi")
               .select("*", F.explode(F.sequence(F.lit(0), F.octet_length("fragment") - length)).alias("i"))
               .select("doc_id", "text_key", (F.col("start") + F.col("i")).alias("start"), F.lit(0).alias("place"),
                       F.substring("fragment", F.col("i") + 1, F.lit(length)).alias("fragment"))
-              .withColumn("anchor", F.xxhash64("fragment")))
+              .withColumn("anchor", F.xxhash64("fragment")).withColumn("fragment_key", F.col("anchor")))
     fragments = cut.join(crowded, "anchor", "left_anti").unionByName(single)
 
     compared = (fragments.groupBy("anchor", "fragment", "place").agg(F.min("doc_id").alias("first"))
                 .repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(_compare(length), "anchor long, fragment binary, held array<long>"))
-    repeated = F.expr(f"if(size(held) = 1, if(held[0] < doc_id, shiftleft(1L, octet_length(fragment) - {length - 1}) - 1, 0L), "
+                .mapInArrow(_compare(length), "anchor long, fragment binary, held array<long>")
+                .select("anchor", F.xxhash64("fragment").alias("fragment_key"), "held"))
+    repeated = F.expr("if(size(held) = 1, if(held[0] < doc_id, shiftleft(1L, passages) - 1, 0L), "
                       "aggregate(sequence(0, size(held) - 1), 0L, "
                       "(bits, i) -> bits | if(held[i] < doc_id, shiftleft(1L, i), 0L)))")
-    spans = (fragments.join(compared, ["anchor", "fragment"]).select("doc_id", "text_key", "start", repeated.alias("repeated"))
+    passages = (F.octet_length("fragment") - length + 1).alias("passages")
+    spans = (fragments.select("doc_id", "text_key", "start", "anchor", "fragment_key", passages)
+             .join(compared, ["anchor", "fragment_key"]).select("doc_id", "text_key", "start", repeated.alias("repeated"))
              .filter("repeated <> 0").groupBy("doc_id", "text_key")
              .agg(F.collect_list(F.struct("start", "repeated")).alias("found")))
     return (rows.join(copies.withColumn("copy", F.lit(True)), ["doc_id", "text_key"], "left").join(spans, ["doc_id", "text_key"], "left")
