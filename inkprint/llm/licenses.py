@@ -31,11 +31,28 @@ SENTENCES = {
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or "
                   "substantial portions of the Software",
     "gpl3-short": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the "
-                "License, or (at your option) any later version",
-    "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
-                    "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
+    # the sentences before these name the program
+    "gpl3-free": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                 "published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+                 "later version",
+    "gpl2-free": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                 "published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
+                 "later version",
+    "gpl2-only": "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 "
+                 "as published by the Free Software Foundation",
+    "lgpl2.1-free": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+                    "as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+                    "option) any later version",
+    "lgpl3-free": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                  "published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+                  "later version",
+    "agpl3-free": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+                  "published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+                  "later version",
+    "gpl-warranty": "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
+    "mpl2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+           "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0",
     "cc-by-4": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-sa-4": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
@@ -46,15 +63,26 @@ SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
                   "and the following disclaimer in the documentation and/or other materials provided with the "
                   "distribution",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-                 "promote products derived from this software without specific prior written permission",
+    "bsd-names": "nor the names of its contributors may be used to endorse or promote products derived from this "
+                 "software without specific prior written permission",
 }
 
+# Licences that a line `SPDX-License-Identifier: <name>` may name.
+SPDX_NAMES = ["AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0",
+              "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC", "LGPL-2.1-or-later",
+              "LGPL-3.0-or-later", "MIT", "MPL-2.0"]
+SENTENCES |= {f"spdx-{name}": f"SPDX-License-Identifier: {name}" for name in SPDX_NAMES}
+
 # Licences and the identifiers that must follow each other, most specific rule first.
 RULES = [
     ("BSD-3-Clause", ["bsd-conditions", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-conditions", "bsd-source", "bsd-binary"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl-warranty"]),
+    ("GPL-3.0-or-later", ["gpl3-free", "gpl-warranty"]),
+    ("GPL-2.0-or-later", ["gpl2-free", "gpl-warranty"]),
+    ("GPL-2.0-only", ["gpl2-only", "gpl-warranty"]),
+    ("LGPL-2.1-or-later", ["lgpl2.1-free", "gpl-warranty"]),
+    ("LGPL-3.0-or-later", ["lgpl3-free", "gpl-warranty"]),
+    ("AGPL-3.0-or-later", ["agpl3-free", "gpl-warranty"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("Apache-2.0", ["apache-header", "apache-comply"]),
     ("Apache-2.0", ["apache-short"]),
@@ -64,6 +92,9 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("CC-BY-4.0", ["cc-by-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
+    ("MPL-2.0", ["mpl2"]),
+    ("ISC", ["isc"]),
+    *((name, [f"spdx-{name}"]) for name in SPDX_NAMES),
 ]
 
 
@@ -74,8 +105,9 @@ def words_only(sentence: str) -> str:
 
 # Where a sentence ends: after a mark and before white space, or at a line that is empty or
 # holds only comment marks. Up to three marks that start a line are those of a comment and
-# end nothing.
-SENTENCE_END = r"(?<=[.:;!?])(?<!\n[;!])(?<!\n[;!]{2})(?<!\n[;!]{3})\s+|\n[\s#*/;%!<>\"'-]*\n"
+# end nothing. What follows the holder's name in "Neither the name of ... nor the names of its
+# contributors" is a sentence of its own, so that any name may stand there.
+SENTENCE_END = r"\s+(?=(?i:nor[\W_]+the[\W_]+names[\W_]+of)\b)|(?<=[.:;!?])(?<!\n[;!])(?<!\n[;!]{2})(?<!\n[;!]{3})\s+|\n[\s#*/;%!<>\"'-]*\n"
 
 
 def _parts(sentence: str) -> list[str]:
