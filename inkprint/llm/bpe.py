@@ -25,7 +25,9 @@ from inkprint.llm.tables import read_table
 SPACE = "\t-\r \x85\xa0  -     　"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Chunks whose ids a Python worker remembers; it forgets them all when there are more.
+# Longer chunks are not remembered, so that they take about 100 MB at most.
 REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHARACTERS = 48
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -61,8 +63,6 @@ class ByteTokenizer(dict):
         yield piece[start:]
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= REMEMBERED_CHUNKS:
-            self.clear()
         ids: list[int] = []
         for part in self.special_text.split(chunk):
             if part in self.special:
@@ -70,7 +70,11 @@ class ByteTokenizer(dict):
             elif part:
                 ids += [token.id for piece, _ in self.split(part) for fragment in self.fragments(piece)
                         for token in self.merge(fragment)]
-        self[chunk] = packed = np.array(ids, "<u4").tobytes()
+        packed = np.array(ids, "<u4").tobytes()
+        if len(chunk) <= REMEMBERED_CHARACTERS:
+            if len(self) >= REMEMBERED_CHUNKS:
+                self.clear()
+            self[chunk] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:

@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 SLOT_BITS = 21
 # Odd and below 2**31, so that the product with a 32-bit gram fits a signed long.
 MULTIPLIERS = (1640531527, 1277803737, 2027808485)
-MAX_LANGUAGES = 63
+PER_MASK = 63  # languages whose bits share a 64-bit mask
 # A language holds a gram if it uses it at least this often, against its heaviest user.
 SHARE_OF_HEAVIEST = 0.2
 
@@ -46,29 +46,30 @@ def has_letter(text: bytes) -> bool:
 
 @dataclass
 class LanguageFilter:
-    """`slots[s]` has bit i set if a gram of `languages[i]` falls into slot s."""
+    """Slot s of `slots[i // 63]` has bit i % 63 set if a gram of `languages[i]` falls into it."""
 
     languages: list[str]
-    slots: np.ndarray
+    slots: list[np.ndarray]
     common: int  # the language with most training documents, for texts without a hit
 
     def __post_init__(self):
-        self.bits = [self.slots.dtype.type(1 << i) for i in range(len(self.languages))]
-        filled = np.array([np.count_nonzero(self.slots & b) for b in self.bits]) / len(self.slots)
+        self.bits = [(mask, self.slots[mask].dtype.type(1 << bit)) for mask, bit in
+                     (divmod(i, PER_MASK) for i in range(len(self.languages)))]
+        filled = np.array([np.count_nonzero(self.slots[m] & b) for m, b in self.bits]) / (1 << SLOT_BITS)
         self.by_chance = filled ** len(MULTIPLIERS)
 
-    def containing(self, found: np.ndarray) -> np.ndarray:
-        """For each gram, the bits of all languages that contain it."""
-        masks = [self.slots[found * np.uint32(m) >> np.uint32(32 - SLOT_BITS)] for m in MULTIPLIERS]
-        return np.bitwise_and.reduce(masks)
+    def containing(self, found: np.ndarray) -> list[np.ndarray]:
+        """For each gram, the bits of all languages that contain it, one array per mask."""
+        places = [found * np.uint32(m) >> np.uint32(32 - SLOT_BITS) for m in MULTIPLIERS]
+        return [np.bitwise_and.reduce([slots[p] for p in places]) for slots in self.slots]
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
         """Language and the share of the text's grams it explains (0 to 1)."""
-        if not text or not has_letter(text):
+        if not self.languages or not text or not has_letter(text):
             return UNDETERMINED, 0.0
         found = grams(text)
         masks = self.containing(found)
-        hits = np.array([np.count_nonzero(masks & b) for b in self.bits]) / len(found)
+        hits = np.array([np.count_nonzero(masks[m] & b) for m, b in self.bits]) / len(found)
         share = np.clip((hits - self.by_chance) / (1 - self.by_chance), 0, 1)
         best = int(share.argmax()) if share.any() else self.common
         return self.languages[best], float(share[best])
@@ -88,14 +89,15 @@ def train(docs: DataFrame, max_documents: int = 20_000) -> LanguageFilter:
     """A filter learned from `text`, `lang` of `docs`; rows with a null in either are left out.
 
     At most about `max_documents` rows are read, chosen by a hash of their `doc_id`: all rows of
-    rare languages and equally many of each other one. Raises ValueError without any labelled
-    text or with more than 63 languages.
+    rare languages and equally many of each other one. An empty table gives a filter without
+    languages; otherwise a ValueError is raised if there is no labelled text.
     """
     labelled = docs.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n"))
-             .limit(MAX_LANGUAGES + 1).collect()}
-    if not 0 < len(sizes) <= MAX_LANGUAGES:
-        raise ValueError(f"1 to {MAX_LANGUAGES} languages are needed, found {len(sizes)}")
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not sizes:
+        if docs.isEmpty():
+            return LanguageFilter([], [], 0)
+        raise ValueError("no labelled text to learn from")
     languages = sorted(sizes)
     parts = 1_000_000
     share = even_share(sizes.values(), max_documents)
@@ -107,14 +109,16 @@ def train(docs: DataFrame, max_documents: int = 20_000) -> LanguageFilter:
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     rates = F.array(*[F.sum(F.when(F.col("lang") == lang, F.col("n") / totals.get(lang, 1)).otherwise(0.0))
                       for lang in languages])
-    mask = sum((F.when(F.col("rates")[i] >= SHARE_OF_HEAVIEST * F.array_max("rates"), 1 << i).otherwise(0)
-                for i in range(len(languages))), F.lit(0).cast("long"))
+    groups = [range(i, min(i + PER_MASK, len(languages))) for i in range(0, len(languages), PER_MASK)]
+    masks = [sum((F.when(F.col("rates")[i] >= SHARE_OF_HEAVIEST * F.array_max("rates"), 1 << i - group[0]).otherwise(0)
+                  for i in group), F.lit(0).cast("long")).alias(f"mask{g}") for g, group in enumerate(groups)]
     slot = [F.shiftright((F.col("gram") * m).bitwiseAND(0xFFFFFFFF), 32 - SLOT_BITS) for m in MULTIPLIERS]
     filled = (counts.groupBy("gram").agg(rates.alias("rates"))
-              .select(F.explode(F.array(*slot)).alias("slot"), mask.alias("mask"))
-              .groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow())  # at most 2**SLOT_BITS rows
-    slots = np.zeros(1 << SLOT_BITS, np.min_scalar_type((1 << len(languages)) - 1))
-    slots[filled["slot"].to_numpy()] = filled["mask"].to_numpy()
+              .select(F.explode(F.array(*slot)).alias("slot"), *masks).groupBy("slot")
+              .agg(*[F.bit_or(f"mask{g}").alias(f"mask{g}") for g in range(len(groups))]).toArrow())  # at most 2**SLOT_BITS rows
+    slots = [np.zeros(1 << SLOT_BITS, np.min_scalar_type((1 << len(group)) - 1)) for group in groups]
+    for g, part in enumerate(slots):
+        part[filled["slot"].to_numpy()] = filled[f"mask{g}"].to_numpy()
     return LanguageFilter(languages, slots, languages.index(max(sizes, key=lambda x: (sizes[x], x))))
 
 

@@ -12,6 +12,7 @@ are sent to every executor: the weights, the ending classes and the most frequen
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -32,6 +33,7 @@ FREQUENT_WORDS = 1 << 18
 END = 0  # number of the token that ends every text
 HISTORY = 3
 REMEMBERED_WORDS = 400_000
+REMEMBERED_BYTES = 48  # longer words are not remembered
 _AT_ONCE = 1 << 15  # tokens whose class probabilities are worked out together
 
 
@@ -40,7 +42,9 @@ class WordNumbers(dict):
 
     def __missing__(self, word: bytes) -> int:
         ending = 1 + xxhash.xxh32_intdigest(word[-3:]) % (ENDINGS - 1)
-        number = self[word] = xxhash.xxh64_intdigest(word) >> 12 << 12 | ending
+        number = xxhash.xxh64_intdigest(word) >> 12 << 12 | ending
+        if len(word) <= REMEMBERED_BYTES:
+            self[word] = number
         return number
 
 
@@ -108,7 +112,9 @@ def _summed(docs: DataFrame, size: int, add: Callable[[list[np.ndarray], np.ndar
 
     parts = docs.select("text").mapInArrow(run, "total binary").rdd
     sums = parts.map(lambda row: np.frombuffer(row.total, np.float32).astype(float))
-    return sums.treeReduce(np.add) if parts.getNumPartitions() else np.zeros(size)
+    n = parts.getNumPartitions()
+    # deep enough that about eight arrays reach the driver, however many tasks there are
+    return sums.treeReduce(np.add, depth=max(2, math.ceil(math.log(n, 8)))) if n else np.zeros(size)
 
 
 def learn_classes(docs: DataFrame) -> np.ndarray:

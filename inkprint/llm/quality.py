@@ -88,10 +88,14 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, rank:
 
     Features are taken on the executors. The model is fitted to those of at most about
     `max_documents` documents, chosen by a hash of their id; rows with a null label do not
-    count. Raises ValueError when no label is left.
+    count. Without any document or label left, a table of documents raises ValueError, and an
+    empty one gives a machine that scores all texts 0.5.
     """
     labels = labels.filter("quality IS NOT NULL").select("doc_id", "quality").dropDuplicates(["doc_id"])
     parts = 1_000_000
+    if docs.isEmpty():
+        k = len(STRUCTURE)
+        return FactorMachine(0.0, np.zeros(N_FEATURES), np.zeros((N_FEATURES, rank)), np.zeros(k), np.ones(k))
     n = labels.count()
     if not n:
         raise ValueError("no labelled document to learn from")
