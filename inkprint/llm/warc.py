@@ -27,12 +27,14 @@ from pyspark.sql.types import StructType
 
 from inkprint.llm.tables import read_table
 from inkprint.session import work_dir
+from inkprint.sources.files import open_folder
 
 SCHEMA = ("record_id string, record_type string, target_uri string, date string, refers_to string, "
           "payload_digest string, payload_bytes long, payload binary")
 HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI",
            "date": "WARC-Date", "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest"}
 _BLOCK = 1 << 16
+_HEADERS = 1 << 11  # bytes read at a time where only headers matter
 
 
 def gzip_member(record: bytes) -> bytes:
@@ -65,16 +67,33 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.strip().decode("latin-1").lower(): v.strip().decode("utf-8", "replace") for k, _, v in pairs}
 
 
-def read_records(file: pa.NativeFile, wanted: dict[str, set]) -> Iterator[tuple]:
-    """Rows of the records of a gzip-compressed archive whose headers hold the `wanted` values."""
-    size, at = file.size(), 0
+def _payload_bytes(fields: dict[str, str], content: bytes) -> int:
+    """Size of a record's payload, from its headers and the start of its content. A revisit has
+    no payload; its HTTP headers tell how long that of the page is."""
+    length, http = int(fields["content-length"]), b""
+    if content.startswith(b"HTTP/"):
+        http = content.partition(b"\r\n\r\n")[0]
+        told = _fields(http).get("content-length")
+        if fields.get("warc-type") == "revisit" and told:
+            return int(told)
+        length -= len(http) + 4
+    return max(length, 0)
+
+
+def read_records(file: pa.NativeFile, wanted: dict[str, set], headers_only: bool = False) -> Iterator[tuple]:
+    """Rows of the records of a gzip-compressed archive whose headers hold the `wanted` values.
+
+    With `headers_only` the payload is null, and all but the start of a record that tells its
+    length stays unread.
+    """
+    size, at, block = file.size(), 0, _HEADERS if headers_only else _BLOCK
     while at < size:
         file.seek(at)
-        data = file.read(_BLOCK)
+        data = file.read(block)
         length = struct.unpack_from("<I", data, 16)[0] if data[3:4] == b"\x04" and data[12:14] == b"sl" else 0
         inflate, plain, read = zlib.decompressobj(31), b"", len(data)
         plain = inflate.decompress(data)
-        while b"\r\n\r\n" not in plain and not inflate.eof and (data := file.read(_BLOCK)):
+        while b"\r\n\r\n" not in plain and not inflate.eof and (data := file.read(block)):
             read += len(data)
             plain += inflate.decompress(data)
         head, _, content = plain.partition(b"\r\n\r\n")
@@ -84,6 +103,13 @@ def read_records(file: pa.NativeFile, wanted: dict[str, set]) -> Iterator[tuple]
         if not keep and length:
             at += length
             continue
+        while headers_only and b"\r\n\r\n" not in content and not inflate.eof and (data := file.read(block)):
+            read += len(data)
+            content += inflate.decompress(data)
+        if headers_only and length:
+            yield (*row.values(), _payload_bytes(fields, content), None)
+            at += length
+            continue
         parts = [content]
         while not inflate.eof and (data := file.read(_BLOCK)):
             read += len(data)
@@ -95,10 +121,9 @@ def read_records(file: pa.NativeFile, wanted: dict[str, set]) -> Iterator[tuple]
         at += read - len(inflate.unused_data)
         if keep:
             content = b"".join(parts)[:int(fields["content-length"])]
-            http, _, payload = content.partition(b"\r\n\r\n") if content.startswith(b"HTTP/") else (b"", b"", content)
-            told = _fields(http).get("content-length")
-            revisit = row["record_type"] == "revisit"
-            yield (*row.values(), int(told) if revisit and told else len(payload), None if revisit else payload)
+            payload = content.partition(b"\r\n\r\n")[2] if content.startswith(b"HTTP/") else content
+            yield (*row.values(), _payload_bytes(fields, content),
+                   None if headers_only or row["record_type"] == "revisit" else payload)
 
 
 @dataclass
@@ -107,8 +132,8 @@ class ArchiveFile(InputPartition):
 
 
 class WarcReader(DataSourceReader):
-    def __init__(self, path: str):
-        self.path, self.wanted = path, {}
+    def __init__(self, path: str, headers_only: bool):
+        self.path, self.headers_only, self.wanted = path, headers_only, {}
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
         for f in filters:
@@ -120,16 +145,16 @@ class WarcReader(DataSourceReader):
                 self.wanted[name] = self.wanted.get(name, values) & values
 
     def partitions(self) -> list[ArchiveFile]:
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = open_folder(self.path)
         found = store.get_file_info(fs.FileSelector(path))
         return [ArchiveFile(f.path) for f in sorted(found, key=lambda f: f.path) if f.base_name.endswith(".warc.gz")]
 
     def read(self, partition: ArchiveFile) -> Iterator[tuple]:
         if partition is None:  # a folder without archives
             return
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = open_folder(self.path)
         with store.open_input_file(partition.path) as file:
-            yield from read_records(file, self.wanted)
+            yield from read_records(file, self.wanted, self.headers_only)
 
 
 @dataclass
@@ -144,7 +169,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.path, self.run = path, uuid4().hex
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = open_folder(self.path)
         store.create_dir(f"{path}/_{self.run}")
         name = f"{path}/_{self.run}/{uuid4().hex}.warc.gz"
         with store.open_output_stream(name, compression=None) as file:
@@ -155,18 +180,19 @@ class WarcWriter(DataSourceArrowWriter):
         return Written(name)
 
     def commit(self, messages: list[Written | None]) -> None:
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = open_folder(self.path)
         for done in filter(None, messages):
             store.move(done.path, f"{path}/{basename(done.path)}")
 
     def abort(self, messages: list[Written | None]) -> None:
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = open_folder(self.path)
         for done in filter(None, messages):
             store.delete_file(done.path)
 
 
 class WarcSource(DataSource):
-    """Format `warc`: a folder of `.warc.gz` files named by the option `path`."""
+    """Format `warc`: a folder of `.warc.gz` files named by the option `path`. With the option `headersOnly`
+    payloads are null and stay unread."""
 
     @classmethod
     def name(cls) -> str:
@@ -176,7 +202,7 @@ class WarcSource(DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType) -> WarcReader:
-        return WarcReader(self.options["path"])
+        return WarcReader(self.options["path"], self.options.get("headersOnly", "false").lower() == "true")
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -207,7 +233,7 @@ def archive_pages(pages: DataFrame, path: str) -> None:
         F.concat(F.lit(name), F.col("page_id")).alias("record_id"),
         F.when(F.col("refers_to").isNull(), "response").otherwise("revisit").alias("record_type"),
         F.col("url").alias("target_uri"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
         F.concat(F.lit(name), F.col("refers_to")).alias("refers_to"),
         F.concat(F.lit("sha1:"), base32(F.sha1("payload"))).alias("payload_digest"),
         F.length("payload").cast("long").alias("payload_bytes"),
@@ -221,7 +247,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "llm", "archives", uuid4().hex)
     archive_pages(read_table(spark, folder, "pages"), path)
     page = lambda column: F.substring_index(column, ":", -1).cast("long")
-    return spark.read.format("warc").load(path).select(
+    return spark.read.format("warc").option("headersOnly", True).load(path).select(
         page("record_id").alias("page_id"), "payload_bytes",
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
         page("refers_to").alias("refers_to"))
