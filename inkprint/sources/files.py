@@ -36,8 +36,10 @@ def qualified(spark: SparkSession, folder: str) -> str:
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified folder, and the folder's path on it."""
     scheme, _, rest = folder.partition(":")
-    if scheme == "file" or not rest:
-        return fs.LocalFileSystem(), "/" + (rest or folder).lstrip("/")
+    if "/" in scheme or not rest:  # a plain path
+        return fs.LocalFileSystem(), folder
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     host, _, path = rest.lstrip("/").partition("/")
     store, root = fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{host}")
     return store, f"{root.rstrip('/')}/{path}"

@@ -65,4 +65,4 @@ def test_folder_names_of_hadoop_are_understood(monkeypatch):
     asked = SimpleNamespace(from_uri=lambda uri: (uri, "texts"))  # the real one would look for the bucket
     monkeypatch.setattr(files, "fs", SimpleNamespace(FileSystem=asked, LocalFileSystem=files.fs.LocalFileSystem))
     assert open_folder("s3a://texts/a b/c+d") == ("s3://texts", "texts/a b/c+d")
-    assert [open_folder(f)[1] for f in ("file:/a b/c", "file:///a b/c", "/a b/c")] == ["/a b/c"] * 3
+    assert [open_folder(f)[1] for f in ("file:/a:b/c", "file:///a:b/c", "/a:b/c")] == ["/a:b/c"] * 3
