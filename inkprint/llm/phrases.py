@@ -1,6 +1,6 @@
 """Fixed phrases of each language: words that stand together more than their parts suggest.
 
-Phrases are found by mining a sample first. What is frequent there, by a lowered bar, is
+Phrases are found by mining a sample first. What is frequent there, for its size, is
 proposed. One pass over all texts then counts exactly the proposed phrases and their negative
 border: phrases that were not proposed though both phrases one word shorter were. If a phrase
 of the border turns out frequent, longer ones may have been missed, so it is added to the
@@ -29,7 +29,7 @@ SAMPLED = 4  # one document in so many proposes phrases
 _CUTS = b".,;:!?\n\x0b\x0c\r"
 _CUT = b"\xff"  # stands between pieces of text; never part of UTF-8
 _PREPARE = bytes.maketrans(_CUTS + b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", _CUT * len(_CUTS) + b"abcdefghijklmnopqrstuvwxyz")
-_BLOCK = 8_000_000  # bytes of text counted together
+_BLOCK = 3_000_000  # bytes of text counted together
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -160,8 +160,9 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int = 4, proposed: D
                         "lang": pa.array([lang]).take(pa.array(np.zeros(len(phrases), np.int32))),
                         "phrase": pa.array(phrases, pa.binary()).cast(pa.string()), "held": held, "n": times})
 
+        # a block's phrases are counted already, so Spark need not look for repeats before moving them
         counted = (texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, held boolean, n long")
-                   .groupBy("lang", "phrase", "held").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("phrase") == "")))
+                   .repartition("lang", "phrase").groupBy("lang", "phrase", "held").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("phrase") == "")))
         words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
         found.append(stored(counted.withColumn("words", words), "frequent_phrases"))
         tables.destroy()
@@ -186,8 +187,8 @@ def collocations(docs: DataFrame, least: int = 30, best: int = 2000) -> DataFram
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"),
                         F.xxhash64("doc_id", "text").alias("key")).filter("text IS NOT NULL")
     sample = texts.filter(F.col("key") % SAMPLED == 0)
-    # half of what a phrase at the bar has in the sample on average, so that few are missed
-    proposed = frequent_phrases(sample, max(least // SAMPLED // 2, 1), longest=3).filter("words > 0")
+    # what a phrase at the bar has in the sample on average: a lower one widens the border for all passes
+    proposed = frequent_phrases(sample, max(least // SAMPLED, 1), longest=3).filter("words > 0")
     frequent = frequent_phrases(texts, least, proposed=proposed)
     total = frequent.filter("words = 0").select("lang", F.col("n").alias("total"))
     counts = frequent.filter("words > 0")
