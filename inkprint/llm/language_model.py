@@ -1,20 +1,23 @@
 """Maximum-entropy language model over hashed n-gram and skip features.
 
-The probability of a word is that of its class in the given context times that of the word
-within its class. Classes group word endings that follow similar words. A softmax over the
-classes adds up weights of hashed features: the previous word, the last two endings, and the
-endings two and three words back. Within a class, words share the probability by their counts
-in the training texts plus one, and one more count is left for all unseen words.
-
-Word counts stay in a distributed table. Only tables of a fixed size reach the driver or
-are sent to every executor: the weights, the ending classes and the most frequent words.
+A word is found in three steps: its class, its slot within the class, and the word within its
+slot. Classes group word endings that follow similar words; slots divide a class's words by
+their hash. Class and slot are each chosen by a softmax that adds up weights of hashed features:
+the previous word, the last two endings, and the endings two and three words back, for slots
+together with the class. Within a slot, words share the probability by their counts in the
+training texts plus one, and one more count is left for all unseen words.
+
+Word counts stay in a distributed table. What reaches the driver or every executor are the
+ending classes, the most frequent words and the weights. The tables of weights have a number
+of rows that follows the cube root of the training tokens: a few megabytes for millions of
+tokens, some hundred for 10 trillion.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +30,18 @@ from inkprint.llm.tables import id_remainder, read_table, stored, words
 
 ENDINGS = 1 << 12
 CLASSES = 24
-BUCKETS = 1 << 11  # rows of weights for each of the four feature templates
+SLOTS = 16
 TEMPLATES = 4
+SLOT_TEMPLATES = 2  # slots depend on the first templates only
 FREQUENT_WORDS = 1 << 18
 END = 0  # number of the token that ends every text
 HISTORY = 3
 REMEMBERED_WORDS = 400_000
 REMEMBERED_BYTES = 48  # longer words are not remembered
-_AT_ONCE = 1 << 15  # tokens whose class probabilities are worked out together
+_AT_ONCE = 1 << 15  # tokens whose probabilities are worked out together
+_TEXTS_AT_ONCE = 256
+_BLOCK = 1 << 17  # numbers that are added up over all tasks together
+_MIX = np.uint64(0x9E3779B97F4A7C15)  # odd number near 2**64 divided by the golden ratio
 
 
 class WordNumbers(dict):
@@ -62,59 +69,114 @@ def numbered(texts: list[bytes | None], numbers: WordNumbers) -> list[np.ndarray
     return found
 
 
+def joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbered texts in one array, the places of their tokens in it, and each token's text."""
+    text = np.repeat(np.arange(len(texts)), [len(t) - HISTORY for t in texts])
+    return np.concatenate(texts), np.arange(len(text)) + HISTORY * (text + 1), text
+
+
 def context_features(ids: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-    """Rows of the weight table for the tokens at places `at`, one array for each template."""
-    ending = (ids & np.uint64(ENDINGS - 1)).astype(np.int64)
+    """A number for what each of the templates sees before the tokens at places `at`."""
+    ending = ids & np.uint64(ENDINGS - 1)
     one, two, three = ending[at - 1], ending[at - 2], ending[at - 3]
-    word = (ids[at - 1] >> np.uint64(12)).astype(np.int64)
-    rows = (word, one * 40503 + two * 30011, two * 40503 + 1, three * 40503 + 2)
-    return [((r ^ r >> 11) & BUCKETS - 1) + i * BUCKETS for i, r in enumerate(rows)]
+    size = np.uint64(ENDINGS)
+    return [ids[at - 1], one * size + two, two + size * size, three + size * size * np.uint64(2)]
+
+
+@dataclass
+class Choice:
+    """A softmax over options, whose weights are looked up by hashed features."""
+
+    prior: np.ndarray  # logarithm of each option's share, a row for each of the conditions
+    weights: np.ndarray  # a block of rows for each template, a column for each option
+    templates: int
+
+    @classmethod
+    def between(cls, held: np.ndarray, templates: int, buckets: int) -> Choice:
+        """Options that hold so many counts under each condition, without weights yet."""
+        return cls(np.log(held / held.sum(1, keepdims=True)).astype(np.float32),
+                   np.zeros((templates * buckets, held.shape[1]), np.float32), templates)
+
+    def rows(self, features: list[np.ndarray], given: np.ndarray) -> list[np.ndarray]:
+        """Rows of the weights for features under a condition, one array for each template."""
+        buckets = len(self.weights) // self.templates
+        shift, condition = np.uint64(65 - buckets.bit_length()), given.astype(np.uint64) << np.uint64(40)
+        return [((f ^ condition) * _MIX >> shift).astype(np.int64) + i * buckets for i, f in enumerate(features[:self.templates])]
+
+    def probabilities(self, rows: list[np.ndarray], given: np.ndarray) -> np.ndarray:
+        """Each option's probability in each context."""
+        margin = self.prior[given]
+        for r in rows:
+            margin += self.weights.take(r, 0)
+        odds = np.exp(margin, out=margin)
+        odds /= np.einsum("ij->i", odds)[:, None]
+        return odds
 
 
 @dataclass
 class ContextModel:
-    """Class of each ending, what a class holds, and the weights of the features."""
+    """Class of each ending, what the slots hold, and the choices of a class and of a slot."""
 
     class_of: np.ndarray
-    held: np.ndarray  # counts plus one of a class's words, and one for the unseen
-    weights: np.ndarray = field(default_factory=lambda: np.zeros((TEMPLATES * BUCKETS, CLASSES), np.float32))
-
-    def log_classes(self, rows: list[np.ndarray]) -> np.ndarray:
-        """Natural logarithm of each class's probability in each context."""
-        margin = np.log(self.held / self.held.sum()).astype(np.float32) + sum(self.weights[r] for r in rows)
-        margin -= margin.max(1, keepdims=True)
-        return margin - np.log(np.exp(margin).sum(1, keepdims=True))
+    held: np.ndarray  # by class and slot: counts plus one of the words, and one for the unseen
+    choices: tuple[Choice, Choice]
+
+    @classmethod
+    def untrained(cls, class_of: np.ndarray, held: np.ndarray, buckets: int) -> ContextModel:
+        return cls(class_of, held, (Choice.between(held.sum(1)[None], TEMPLATES, buckets), Choice.between(held, SLOT_TEMPLATES, 4 * buckets)))
+
+    def taken(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Class and slot of each token."""
+        return self.class_of[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)], slot(ids)
+
+    def steps(self, ids: np.ndarray, at: np.ndarray) -> Iterator[tuple[Choice, list[np.ndarray], np.ndarray, np.ndarray]]:
+        """For each choice on the way to the tokens at places `at`: the choice, its rows of
+        weights, its options' probabilities, and the options taken."""
+        features, (own_class, own_slot) = context_features(ids, at), self.taken(ids[at])
+        for choice, given, own in zip(self.choices, (np.zeros_like(own_class), own_class), (own_class, own_slot)):
+            rows = choice.rows(features, given)
+            yield choice, rows, choice.probabilities(rows, given), own
+
+    def log_odds(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """For each token, log10 of P(class and slot | context) / (what the slot holds)."""
+        parts = []
+        for start in range(0, len(places), _AT_ONCE):
+            at = places[start:start + _AT_ONCE]
+            log_p = sum(np.log(p[np.arange(len(at)), own]) for _, _, p, own in self.steps(ids, at))
+            parts.append(log_p - np.log(self.held[self.taken(ids[at])]))
+        return np.concatenate(parts) / np.log(10)
 
-    def classes(self, ids: np.ndarray) -> np.ndarray:
-        return self.class_of[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)]
 
-    def score(self, ids: np.ndarray) -> float:
-        """Sum over a text's tokens of log10 P(class | context) / (what the class holds)."""
-        total = 0.0
-        for start in range(HISTORY, len(ids), _AT_ONCE):
-            at = np.arange(start, min(start + _AT_ONCE, len(ids)))
-            own = self.classes(ids[at])
-            log_p = self.log_classes(context_features(ids, at))[np.arange(len(at)), own]
-            total += log_p.sum(dtype=float) - np.log(self.held[own]).sum()
-        return total / np.log(10)
+def slot(ids: np.ndarray) -> np.ndarray:
+    return (ids >> np.uint64(12)).astype(np.int64) & SLOTS - 1
 
 
 def _summed(docs: DataFrame, size: int, add: Callable[[list[np.ndarray], np.ndarray], None]) -> np.ndarray:
-    """The sum of one array of `size` numbers per task, which `add` fills from numbered texts."""
+    """The sum of one array of `size` numbers per task, which `add` fills from numbered texts.
+
+    The arrays are added up in blocks, first within groups of tasks, then over the groups, so
+    that a single array reaches the driver, however many tasks there are.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, numbers = np.zeros(size), WordNumbers()
         for batch in batches:
             texts = batch.column("text").cast(pa.binary()).to_pylist()
-            for start in range(0, len(texts), 256):
-                add(numbered(texts[start:start + 256], numbers), total)
-        yield pa.RecordBatch.from_pydict({"total": [total.astype(np.float32).tobytes()]})
-
-    parts = docs.select("text").mapInArrow(run, "total binary").rdd
-    sums = parts.map(lambda row: np.frombuffer(row.total, np.float32).astype(float))
-    n = parts.getNumPartitions()
-    # deep enough that about eight arrays reach the driver, however many tasks there are
-    return sums.treeReduce(np.add, depth=max(2, math.ceil(math.log(n, 8)))) if n else np.zeros(size)
+            for start in range(0, len(texts), _TEXTS_AT_ONCE):
+                add(numbered(texts[start:start + _TEXTS_AT_ONCE], numbers), total)
+        for start in range(0, size, _BLOCK):
+            yield pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()], "start": [start],
+                                              "total": [total[start:start + _BLOCK].astype(np.float32).tobytes()]})
+
+    parts = docs.select("text").mapInArrow(run, "task long, start long, total binary").rdd
+    groups = max(1, math.isqrt(parts.getNumPartitions()))
+    blocks = min(groups * groups, math.ceil(size / _BLOCK)) or 1
+    sums = (parts.map(lambda row: ((row.start, row.task % groups), np.frombuffer(row.total, np.float32)))
+            .reduceByKey(np.add, blocks * groups).map(lambda block: (block[0][0], block[1])).reduceByKey(np.add, blocks))
+    total = np.zeros(size)
+    for start, block in sums.collect():
+        total[start:start + len(block)] = block
+    return total
 
 
 def learn_classes(docs: DataFrame) -> np.ndarray:
@@ -138,26 +200,28 @@ def learn_classes(docs: DataFrame) -> np.ndarray:
     return class_of
 
 
+def _halves(total: np.ndarray, options: int) -> np.ndarray:
+    """How often each option (a row) came and was expected with each feature (a column)."""
+    return total.reshape(2, options, -1)
+
+
 def _gradient(model: ContextModel) -> Callable[[list[np.ndarray], np.ndarray], None]:
-    """Adds up, for each feature and class, how often the class came and was expected."""
+    """Adds up, for each choice, feature and option, how often it came and was expected."""
 
     def add(texts: list[np.ndarray], total: np.ndarray) -> None:
-        came, expected = total.reshape(2, TEMPLATES * BUCKETS, CLASSES)
-        ids = np.concatenate(texts)
-        ends = np.cumsum([len(t) for t in texts])
-        starts = np.append(0, ends[:-1])
-        token = np.ones(len(ids), bool)
-        token[(starts[:, None] + np.arange(HISTORY)).ravel()] = False
-        places = np.flatnonzero(token)
+        ids, places, _ = joined(texts)
         for start in range(0, len(places), _AT_ONCE):
-            at = places[start:start + _AT_ONCE]
-            rows = context_features(ids, at)
-            p = np.exp(model.log_classes(rows))
-            own = model.classes(ids[at])
-            row = np.concatenate(rows)
-            came += np.bincount(row * CLASSES + np.tile(own, TEMPLATES), minlength=came.size).reshape(came.shape)
-            for c in range(CLASSES):
-                expected[:, c] += np.bincount(row, np.tile(p[:, c], TEMPLATES), len(expected))
+            done = 0
+            for choice, rows, p, own in model.steps(ids, places[start:start + _AT_ONCE]):
+                size, options = choice.weights.size, choice.weights.shape[1]
+                came, expected = _halves(total[done:done + 2 * size], options)
+                done += 2 * size
+                buckets, p = came.shape[1] // choice.templates, p.T.astype(float)
+                for i, r in enumerate(rows):  # a template's rows lie together, so only they are added to
+                    block, r = slice(i * buckets, (i + 1) * buckets), r - i * buckets
+                    came[:, block] += np.bincount(own * buckets + r, minlength=options * buckets).reshape(options, -1)
+                    for option in range(options):
+                        expected[option, block] += np.bincount(r, p[option], buckets)
 
     return add
 
@@ -178,18 +242,23 @@ def train(docs: DataFrame, rounds: int = 4) -> LanguageModel:
     """
     counts = stored(docs.select("text").mapInArrow(_count_words, "word long, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    ending = F.col("word").bitwiseAND(ENDINGS - 1)
-    by_ending = counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-    class_of = learn_classes(docs)
-    held = np.ones(CLASSES)
-    for row in by_ending:
-        held[class_of[row.ending]] += row.n + row.words
-    model = ContextModel(class_of, held)
+    # at most ENDINGS * SLOTS rows
+    by_slot = counts.groupBy(F.col("word").bitwiseAND(ENDINGS * SLOTS - 1).alias("word")).agg(
+        F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
+    n, distinct = (by_slot[c].to_numpy() for c in ("n", "words"))
+    tokens = int(n.sum())
+    class_of, held = learn_classes(docs), np.ones((CLASSES, SLOTS))
+    model = ContextModel.untrained(class_of, held, 1)
+    np.add.at(held, model.taken(by_slot["word"].to_numpy().view(np.uint64)), n + distinct)
+    model = ContextModel.untrained(class_of, held, 1 << round(math.log2(16 * max(tokens, 1) ** (1 / 3))))
     for turn in range(rounds):
         share = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn)
-        came, expected = _summed(share, 2 * model.weights.size, _gradient(model)).reshape(2, *model.weights.shape)
-        model.weights += (np.log1p((came - expected) / (expected + 1)) / TEMPLATES).astype(np.float32)
-    return LanguageModel(model, counts, sum(r.n for r in by_ending), sum(r.words for r in by_ending))
+        total = _summed(share, 2 * sum(c.weights.size for c in model.choices), _gradient(model))
+        for choice in model.choices:
+            came, expected = _halves(total[:2 * choice.weights.size], choice.weights.shape[1])
+            choice.weights += (np.log1p((came - expected) / (expected + 1)) / choice.templates).T.astype(np.float32)
+            total = total[2 * choice.weights.size:]
+    return LanguageModel(model, counts, tokens, int(distinct.sum()))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,31 +281,32 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that are left are joined to the table of counts, where none of them is frequent.
     """
     frequent = model.counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
+    # closed by a word that never came, so that every search ends at a place in the table
     shared = docs.sparkSession.sparkContext.broadcast(
-        (model.context, frequent["word"].to_numpy(), frequent["n"].to_numpy()))
+        (model.context, np.append(frequent["word"].to_numpy(), np.iinfo(np.int64).max), np.append(frequent["n"].to_numpy(), 0)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context, known, known_n = shared.value
         numbers, row = WordNumbers(), TaskContext.get().partitionId() << 36
-        for batch in batches:
-            out: dict[str, list] = {c: [] for c in ("n_tokens", "n_known", "logs", "context", "rare", "times")}
-            for text in batch.column("text").cast(pa.binary()).to_pylist():
-                ids, = numbered([text], numbers)
-                word, times = np.unique(ids[HISTORY:].view(np.int64), return_counts=True)
+        for whole in batches:
+            for start in range(0, whole.num_rows, _TEXTS_AT_ONCE):
+                batch = whole.slice(start, _TEXTS_AT_ONCE)
+                n = batch.num_rows
+                ids, places, text = joined(numbered(batch.column("text").cast(pa.binary()).to_pylist(), numbers))
+                word, which = np.unique(ids[places].view(np.int64), return_inverse=True)
                 place = np.searchsorted(known, word)
-                place[place == len(known)] = 0
-                hit = known[place] == word if len(known) else np.zeros(len(word), bool)
-                out["n_tokens"].append(len(ids) - HISTORY)
-                out["n_known"].append(int(times[hit].sum()))
-                out["logs"].append(float(times[hit] @ np.log10(known_n[place[hit]] + 1.0)))
-                out["context"].append(context.score(ids))
-                out["rare"].append(word[~hit])
-                out["times"].append(times[~hit])
-            yield pa.RecordBatch.from_pydict(
-                {"row": np.arange(row, row + batch.num_rows), "doc_id": batch.column("doc_id")} | {
-                    k: pa.array(v, pa.list_(pa.int64()) if k in ("rare", "times")
-                                else pa.int64() if k[:2] == "n_" else pa.float64()) for k, v in out.items()})
-            row += batch.num_rows
+                times = np.where(known[place] == word, known_n[place], 0)
+                rare, rare_times = np.unique((text * len(word) + which)[times[which] == 0], return_counts=True)
+                ends = np.searchsorted(rare, np.arange(n + 1) * len(word)).astype(np.int32)
+                yield pa.RecordBatch.from_pydict({
+                    "row": np.arange(row, row + n), "doc_id": batch.column("doc_id"),
+                    "n_tokens": np.bincount(text, minlength=n),
+                    "n_known": np.bincount(text, (times > 0)[which], n).astype(np.int64),
+                    "logs": np.bincount(text, np.log10(times + 1.0)[which], n),
+                    "context": np.bincount(text, context.log_odds(ids, places), n),
+                    "rare": pa.ListArray.from_arrays(ends, word[rare % len(word)]),
+                    "times": pa.ListArray.from_arrays(ends, rare_times)})
+                row += n
 
     rows = docs.select("doc_id", "text")
     found = stored(rows.mapInArrow(
