@@ -13,11 +13,13 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkprint.config import FREQUENCY_LIST, FREQUENCY_PRESET, Preset
-from inkprint.plans.classify import FREQUENCY_FEATURES, fit_indexed, marker_featurizer, save_model, write_table
+from inkprint.plans.classify import (FREQUENCY_FEATURES, fit_indexed, frequency_author_classifier, marker_featurizer,
+                                     save_model, write_table)
 from inkprint.plans.tables import Tables
 from inkprint.session import work_dir
 from inkprint.sources import articles as A
@@ -102,3 +104,32 @@ def classifier_parameter_search(spark: SparkSession, folder: str, regularization
     return spark.createDataFrame([(regularization, mixing, lines, correct, setting == best,
                                    accuracy if setting == best else None)
                                   for setting in found for correct, regularization, mixing, lines in [setting]], schema)
+
+
+def marker_importance(spark: SparkSession, folder: str, at_once: int = 4) -> DataFrame:
+    """left_out, n_test, n_correct, accuracy_loss: what each marker adds to held-out accuracy.
+
+    One row for the frequency classifier as it is (`left_out` null), and one for each marker
+    with the classifier fitted again without that marker's feature. `accuracy_loss` is positive
+    where the marker helps. Without labelled training lines there are no rows.
+    """
+    schema = "left_out string, n_test long, n_correct long, accuracy_loss double"
+    t = Tables(spark, folder)
+    labelled = F.col("label").isNotNull()
+    if A.scan_lines(t.article_files()).where(labelled & (F.col("split") == "train")).isEmpty():
+        return spark.createDataFrame([], schema)
+    markers = t.markers(FREQUENCY_LIST)
+    scored = frequency_author_classifier(spark, folder).where(labelled & (F.col("split") == "test"))
+    n_test, n_all = scored.agg(F.count(F.lit(1)), F.count_if("correct")).first()
+    features = spark.read.parquet(work_dir(spark, "features", "frequency", folder)).where(labelled)
+
+    @inheritable_thread_target(spark)
+    def correct_without(marker: int) -> int:
+        rest = VectorSlicer(inputCol="features", outputCol="rest", indices=[i for i in range(len(markers)) if i != marker])
+        rows = rest.transform(features).select("split", "label", F.col("rest").alias("features"))
+        train, test = (rows.where(F.col("split") == split) for split in ("train", "test"))
+        return _predicted(train, test, FREQUENCY_PRESET).agg(F.count_if("correct")).first()[0]
+
+    with ThreadPool(at_once) as pool:
+        found = [(None, n_all), *zip(markers, pool.map(correct_without, range(len(markers))))]
+    return spark.createDataFrame([(marker, n_test, n, (n_all - n) / n_test if n_test else None) for marker, n in found], schema)

@@ -255,6 +255,12 @@ def author_profiles_offset(spark: SparkSession, folder: str) -> DataFrame:
     return P.author_profiles(_rows(spark, folder), _markers(spark, folder), offset=True)
 
 
+def delta_author_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """All authors of the training files, ranked for each test file by the distance of styles."""
+    rows = _rows(spark, folder)
+    return P.delta_ranking(rows.where(F.col("split") == "test"), rows.where(F.col("split") == "train"),
+                           _markers(spark, folder))
+
 
 def _utc_month(ts: str):
     """Start of the calendar month in UTC, whatever the session's time zone."""

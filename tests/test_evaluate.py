@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkprint.operators.overlap import shared_runs
+from inkprint.operators.profiles import delta_ranking
 from inkprint.operators.terms import distinctive_terms
 from inkprint.plans import evaluate
 
@@ -59,3 +60,29 @@ def test_shared_runs(spark):
                                   ("w", 3, "один два три чотири п'ять шість")], schema)
     found = {r["path"]: (r["n_runs"], r["n_shared"], r["share"]) for r in shared_runs(docs, known).collect()}
     assert found == {"x": (2, 1, 0.5), "y": (0, 0, None), "z": (0, 0, None), "w": (2, 2, 1.0)}
+
+
+def test_marker_importance_compares_with_the_whole_classifier(spark, tables_root):
+    folder = f"{tables_root}/sf0.01"
+    rows = {r["left_out"]: r for r in evaluate.marker_importance(spark, folder).collect()}
+    whole = evaluate.frequency_author_classifier(spark, folder).where("split = 'test' AND label IS NOT NULL")
+    assert len(rows) == 17 and rows[None]["accuracy_loss"] == 0
+    assert (rows[None]["n_test"], rows[None]["n_correct"]) == (whole.count(), whole.where("correct").count())
+    for r in rows.values():
+        assert r["n_test"] == rows[None]["n_test"]
+        assert r["accuracy_loss"] == (rows[None]["n_correct"] - r["n_correct"]) / r["n_test"]
+
+
+def test_delta_ranking(spark):
+    """Made-up token rows: author 1 writes mostly "i", author 2 mostly "a"."""
+    schema = "path string, label int, token string"
+    known = spark.createDataFrame([("k1", 1, t) for t in "i i i a x".split()] + [("k2", 2, t) for t in "a a a i x".split()]
+                                  + [("k3", None, "i")], schema)
+    texts = spark.createDataFrame([("t", None, t) for t in "i i i a x".split()] + [("u", 2, "x")], schema)
+    for block in (1, 256):
+        found = {(r["path"], r["candidate"]): (r["rank"], r["distance"])
+                 for r in delta_ranking(texts, known, ["i", "a", "none"], block).collect()}
+        assert found == {("t", 1): (1, 0.0), ("t", 2): (2, 2.0), ("u", 1): (1, 2.0), ("u", 2): (2, 2.0)}
+    assert delta_ranking(texts, known.where("label = 1"), ["i", "a"]).count() == 0
+    assert delta_ranking(texts, known.where("false"), ["i", "a"]).count() == 0
+    assert delta_ranking(texts.where("false"), known, ["i", "a"]).count() == 0
