@@ -54,6 +54,20 @@ def test_token_counts_pre_aggregate_before_each_shuffle(spark, folder):
     assert "partial_count" in plan
 
 
+def assert_token_rows_move_by_file_only(df):
+    plan = df.sparkSession._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan)
+    rows = [how for columns, how in moved if "path#" in columns and "token#" in columns]
+    assert rows and all(re.match(r"hashpartitioning\(path#\d+, \d+\)", how) for how in rows)
+
+
+@pytest.mark.parametrize("job", [
+    jobs.label_token_concat,
+])
+def test_token_rows_move_by_file_only(spark, folder, job):
+    assert_token_rows_move_by_file_only(job(spark, folder))
+
+
 def test_lines_decode_each_file_once(spark, folder):
     plan = optimized(jobs.scan_lines(spark, folder))
     assert plan.count("ufeff") == 1
