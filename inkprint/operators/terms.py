@@ -146,11 +146,12 @@ def label_token_positions(rows: DataFrame) -> DataFrame:
     """
     earlier = Window.partitionBy("label").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = (rows.groupBy("label", F.col("path").alias("file")).agg(F.count(F.lit(1)).alias("n"))
-             .select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+             .select("file", F.sum("n").over(earlier).alias("before")))
     in_file = F.row_number().over(Window.partitionBy("path").orderBy("line_no", "token"))
     numbered = rows.select("label", "path", "token", in_file.alias("place"))
-    return (numbered.join(files, numbered["path"].eqNullSafe(files["file"]))
-            .select("label", (F.col("before") + F.col("place") - 1).alias("position"), "token"))
+    # a null path comes first and so has nothing before it, as when it finds no file here
+    return (numbered.join(files, numbered["path"] == files["file"], "left")
+            .select("label", (F.coalesce("before", F.lit(0)) + F.col("place") - 1).alias("position"), "token"))
 
 
 def join_tokens(rows: DataFrame) -> DataFrame:
