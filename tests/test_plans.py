@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from inkprint.plans import etl, jobs
+from inkprint.plans import embeddings, etl, jobs
 from inkprint.plans.tables import Tables
 from inkprint.sources import articles as A
 
@@ -54,6 +54,14 @@ def test_token_counts_pre_aggregate_before_each_shuffle(spark, folder):
     assert "partial_count" in plan
 
 
+class Planned(Exception):
+    """Carries the table that a job is about to write."""
+
+
+def planned(df, *_):
+    raise Planned(df)
+
+
 def assert_token_rows_move_by_file_only(df):
     plan = df.sparkSession._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan)
@@ -70,6 +78,16 @@ def test_token_rows_move_by_file_only(spark, folder, job):
     assert_token_rows_move_by_file_only(job(spark, folder))
 
 
+@pytest.mark.parametrize("job", [
+    embeddings.word_vector_lookup,
+])
+def test_neighbours_are_found_without_moving_token_rows_again(spark, folder, monkeypatch, job):
+    monkeypatch.setattr(embeddings, "write_table", planned)
+    with pytest.raises(Planned) as table:
+        job(spark, folder)
+    assert_token_rows_move_by_file_only(table.value.args[0])
+
+
 def test_lines_decode_each_file_once(spark, folder):
     plan = optimized(jobs.scan_lines(spark, folder))
     assert plan.count("ufeff") == 1
