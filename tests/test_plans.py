@@ -80,6 +80,7 @@ def test_token_rows_move_by_file_only(spark, folder, job):
 
 @pytest.mark.parametrize("job", [
     embeddings.word_vector_lookup,
+    embeddings.word_vectors,
 ])
 def test_neighbours_are_found_without_moving_token_rows_again(spark, folder, monkeypatch, job):
     monkeypatch.setattr(embeddings, "write_table", planned)
