@@ -74,6 +74,7 @@ def assert_token_rows_move_by_file_only(df):
     jobs.hashed_term_counts,
     jobs.label_token_positions,
     jobs.join_tokens,
+    jobs.filter_short_tokens,
 ])
 def test_token_rows_move_by_file_only(spark, folder, job):
     assert_token_rows_move_by_file_only(job(spark, folder))
