@@ -77,6 +77,7 @@ def assert_token_rows_move_by_file_only(df):
     jobs.filter_short_tokens,
     jobs.scan_token_files,
     jobs.filter_frequent_terms,
+    jobs.frequent_term_report,
 ])
 def test_token_rows_move_by_file_only(spark, folder, job):
     assert_token_rows_move_by_file_only(job(spark, folder))
