@@ -78,6 +78,7 @@ def assert_token_rows_move_by_file_only(df):
     jobs.scan_token_files,
     jobs.filter_frequent_terms,
     jobs.frequent_term_report,
+    jobs.label_term_counts,
 ])
 def test_token_rows_move_by_file_only(spark, folder, job):
     assert_token_rows_move_by_file_only(job(spark, folder))
