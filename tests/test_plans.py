@@ -82,6 +82,7 @@ def assert_token_rows_move_by_file_only(df):
     jobs.approx_frequent_terms,
     jobs.approx_author_vocabulary_size,
     jobs.author_profiles,
+    jobs.author_profiles_offset,
 ])
 def test_token_rows_move_by_file_only(spark, folder, job):
     assert_token_rows_move_by_file_only(job(spark, folder))
