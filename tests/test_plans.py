@@ -83,6 +83,7 @@ def assert_token_rows_move_by_file_only(df):
     jobs.approx_author_vocabulary_size,
     jobs.author_profiles,
     jobs.author_profiles_offset,
+    jobs.label_token_bags,
 ])
 def test_token_rows_move_by_file_only(spark, folder, job):
     assert_token_rows_move_by_file_only(job(spark, folder))
