@@ -85,6 +85,7 @@ def assert_token_rows_move_by_file_only(df):
     jobs.author_profiles_offset,
     jobs.label_token_bags,
     jobs.label_token_totals,
+    jobs.marker_frequency_report,
 ])
 def test_token_rows_move_by_file_only(spark, folder, job):
     assert_token_rows_move_by_file_only(job(spark, folder))
