@@ -86,6 +86,7 @@ def assert_token_rows_move_by_file_only(df):
     jobs.label_token_bags,
     jobs.label_token_totals,
     jobs.marker_frequency_report,
+    jobs.marker_term_frequency,
 ])
 def test_token_rows_move_by_file_only(spark, folder, job):
     assert_token_rows_move_by_file_only(job(spark, folder))
