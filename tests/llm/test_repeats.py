@@ -79,3 +79,15 @@ def test_query_over_a_tables_folder(spark, tmp_path):
     assert got == sorted(repr((*row[:4], hashlib.sha256(row[4]).hexdigest())) for row in plain_search(rows, 50))
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/none/documents.parquet")
     assert repeats.documents_without_repeats(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_steps_leave_no_shuffled_rows_behind(spark, tmp_path):
+    """Only what the result itself still reads may stay on the disks between the steps."""
+    def shuffled():
+        manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in manager.getAllFiles().mkString("\n").split("\n") if name.endswith(".data")}
+
+    docs = spark.createDataFrame([(*row, 7, "x") for row in odd_rows()], SCHEMA)
+    before = shuffled()
+    repeats.without_repeats(docs)
+    assert shuffled() <= before
