@@ -1,20 +1,22 @@
 """Fixed phrases of each language: words that stand together more than their parts suggest.
 
 Phrases are found by mining a sample first. What is frequent there, for its size, is
-proposed. One pass over all texts then counts exactly the proposed phrases and their negative
-border: phrases that were not proposed though both phrases one word shorter were. If a phrase
-of the border turns out frequent, longer ones may have been missed, so it is added to the
-proposed ones and a further pass counts what has come within reach, until nothing new does.
+proposed. One pass over all texts then counts exactly the proposed phrases. Of their negative
+border, phrases that were not proposed though both phrases one word shorter were, it only counts
+hashes, which are shorter to move. Where one turns out frequent, a second pass counts these
+phrases exactly, together with all longer ones that they may lead to.
 
 Proposed phrases are looked up in a bit table of fixed size that every task gets. Two phrases
-can share a bit; then more is counted than needed, and nothing is missed or miscounted.
+can share a bit or a hash; then more is counted than needed, and nothing is missed or miscounted.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from inkprint.llm.tables import read_table, stored
 
 TABLE_BITS = 25
+SLOT_BITS = 40  # phrases that are not proposed are counted by so many bits of their hash
 SAMPLED = 4  # one document in so many proposes phrases
 _CUTS = b".,;:!?\n\x0b\x0c\r"
 _CUT = b"\xff"  # stands between pieces of text; never part of UTF-8
@@ -48,49 +51,55 @@ def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
     return ((hashes ^ (hashes >> np.uint64(29))) * _SPREAD) >> np.uint64(64 - bits)
 
 
-def _held(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slots = _slots(hashes, len(table).bit_length() + 2)
+def _held(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    slots = slots >> np.uint64(SLOT_BITS - len(table).bit_length() - 2)
     return (table[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def phrases_in_reach(texts: list[bytes], lang: str, proposed: np.ndarray, before: np.ndarray | None, longest: int
                      ) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
-    """Phrases of up to `longest` words to count in `texts`, level by level: the phrases, how
-    often each occurs, and whether each is proposed itself.
+    """Phrases of up to `longest` words to count in `texts`, level by level: the phrases, how often
+    each occurs, and the slots of all occurrences of phrases in reach that are not proposed.
 
-    A phrase is in reach if both phrases one word shorter are proposed; single words always
-    are. Those that already were with the table `before` are left out.
+    A phrase is in reach if both phrases one word shorter are proposed; single words always are.
+    If `before` is the table of an earlier pass, `proposed` also holds what that pass missed. What
+    was out of its reach may then be frequent, so it is counted and leads on to longer phrases;
+    what was counted is left out.
     """
     split = (b" " + _CUT + b" ").join(t.translate(_PREPARE).replace(_CUT, b" " + _CUT + b" ") for t in texts).split()
-    number = {word: i for i, word in enumerate(dict.fromkeys([_CUT, *split]))}
-    words = np.fromiter(map(number.__getitem__, split), np.int64, len(split))
+    numbers = count()
+    number = defaultdict(numbers.__next__, {_CUT: next(numbers)})
+    words = np.fromiter(map(number.__getitem__, split), np.int32, len(split))
     del split
     names = list(number)
     word_hashes = _hash_words(names, lang)
-    # of the phrase that starts at each word: its number, and whether it is and was proposed
-    phrase, hashes = words, word_hashes
-    held = _held(proposed, hashes)
-    had = _held(before, hashes) if before is not None else np.zeros(len(names), bool)
-    held[0] = had[0] = False
-    if before is None:
-        yield names[1:], np.bincount(words, minlength=len(names))[1:], held[1:]
-    is_held, was_held = held[phrase], had[phrase]
-    for size in range(2, longest + 1):
-        at = np.flatnonzero(is_held[:-1] & is_held[1:])
-        last = at + size - 1
-        known = was_held[at] & was_held[at + 1]
-        _, first, which, times = np.unique(phrase[at] * len(names) + words[last], return_index=True,
-                                           return_inverse=True, return_counts=True)
-        hashes = _longer(hashes[phrase[at[first]]], word_hashes[words[last[first]]])
-        held, known = _held(proposed, hashes), known[first]
-        had = known & _held(before, hashes) if before is not None else known
-        new = np.flatnonzero(~known)
-        parts = [[names[w] for w in words[at[first[new]] + i]] for i in range(size)]
-        yield list(map(b" ".join, zip(*parts))), times[new], held[new]
-        phrase = np.zeros(len(words), np.int64)
-        phrase[at] = which
-        is_held, was_held = np.zeros(len(words), bool), np.zeros(len(words), bool)
-        is_held[at], was_held[at] = held[which], had[which]
+    at = np.flatnonzero(words)
+    hashes = word_hashes[words[at]]
+    # whether the phrase that starts at a word may be frequent, and whether it was counted before
+    is_open, counted = np.zeros(len(words), bool), np.zeros(len(words), bool)
+    for size in range(1, longest + 1):
+        slots = _slots(hashes, SLOT_BITS)
+        held = _held(proposed, slots)
+        if before is None:
+            had, missing = np.zeros(len(at), bool), slots[~held]
+        else:
+            reached = counted[at] & counted[at + 1] if size > 1 else np.ones(len(at), bool)
+            had, missing = reached & _held(before, slots), slots[:0]
+            held |= ~reached
+        new = np.flatnonzero(held & ~had)
+        new = at[new[np.argsort(hashes[new])]]
+        parts = [words[new + i] for i in range(size)]
+        # equal phrases now lie together; two phrases with one hash only make more rows
+        first = np.flatnonzero(reduce(np.logical_or, (np.append(True, p[1:] != p[:-1]) for p in parts))) if len(new) else new
+        phrases = list(map(b" ".join, zip(*([names[w] for w in p[first].tolist()] for p in parts))))
+        yield phrases, np.diff(np.append(first, len(new))), missing
+        is_open[:], counted[:] = False, False
+        is_open[at[held]], counted[at[had]] = True, True
+        before_last = hashes[held]
+        opened = at[held]
+        follows = is_open[np.minimum(opened + 1, len(words) - 1)] & (opened + size < len(words))
+        at = opened[follows]
+        hashes = _longer(before_last[follows], word_hashes[words[at + size]])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -113,12 +122,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
         yield from waiting.items()
 
 
-def _bit_table(spark: SparkSession, phrases: DataFrame | None) -> np.ndarray:
-    """The bit table of all `phrase`s of each `lang`; its size does not depend on their number."""
-    size = TABLE_BITS
-    table = np.zeros(1 << size - 3, np.uint8)
-    if phrases is None:
-        return table
+def _phrase_slots(phrases: DataFrame) -> DataFrame:
+    """The slots of all `phrase`s of each `lang`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,50 +131,92 @@ def _bit_table(spark: SparkSession, phrases: DataFrame | None) -> np.ndarray:
             for lang, phrase in zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist()):
                 first, *rest = _hash_words(phrase.encode().split(b" "), lang)[:, None]
                 hashes.append(reduce(_longer, rest, first))
-            slots = _slots(np.concatenate(hashes), size) if hashes else np.array([], np.uint64)
+            slots = _slots(np.concatenate(hashes), SLOT_BITS) if hashes else np.array([], np.uint64)
             yield pa.RecordBatch.from_pydict({"slot": slots.astype(np.int64)})
 
+    return phrases.select("lang", "phrase").mapInArrow(run, "slot long")
+
+
+def _bit_table(slots: DataFrame) -> np.ndarray:
+    """The bit table of all `slot`s; its size does not depend on their number."""
+    table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
     # Spark numbers the bits of its bitmaps from 1 and keeps 32,768 in each
-    slot = F.col("slot") + 1
-    bitmaps = (phrases.select("lang", "phrase").mapInArrow(run, "slot long")
-               .groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
+    bit = F.shiftright("slot", SLOT_BITS - TABLE_BITS) + 1
+    bitmaps = slots.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     for part, bits in bitmaps.toLocalIterator():
         table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
     return table
 
 
+def _slot_counts(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different slots in ascending order, and how often each occurs."""
+    slots = np.sort(slots.view(np.int64))
+    first = np.flatnonzero(np.append(True, slots[1:] != slots[:-1])) if len(slots) else np.array([], np.int64)
+    return slots[first], np.diff(np.append(first, len(slots)))
+
+
+def _frequent_in_sample(texts: DataFrame, least: int, longest: int) -> np.ndarray:
+    """The bit table of phrases of up to `longest` words that are frequent in a sample, for its size."""
+    spark = texts.sparkSession
+    sample = texts.filter(F.xxhash64(*texts.columns) % SAMPLED == 0).select("lang", "text")
+    table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
+    for size in range(1, longest + 1):
+        shared = spark.sparkContext.broadcast(table)
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared, size=size) -> Iterator[pa.RecordBatch]:
+            for lang, block in _blocks(batches):
+                *_, (_, _, missing) = phrases_in_reach(block, lang, shared.value, None, size)
+                slots, times = _slot_counts(missing)
+                yield pa.RecordBatch.from_pydict({"slot": slots, "n": times})
+
+        # what a phrase at the bar has in the sample on average: a lower one widens the border
+        frequent = (sample.mapInArrow(run, "slot long, n long").repartition("slot").groupBy("slot").agg(F.sum("n").alias("n"))
+                    .filter(F.col("n") >= max(least // SAMPLED, 1)).select("slot"))
+        table = table | _bit_table(stored(frequent, "proposed_phrases"))
+        shared.destroy()
+    return table
+
+
 def frequent_phrases(texts: DataFrame, least: int, longest: int = 4, proposed: DataFrame | None = None) -> DataFrame:
     """Phrases of up to `longest` words that occur `least` times or more in the texts of a language.
 
     `texts` holds `lang` and `text`, neither null, the text as bytes. Returns `lang`, `phrase`,
     `words` (its number of words) and `n`, the exact count. The result does not depend on what is
-    `proposed` (`lang`, `phrase`), only the number of passes does: without any, each pass finds
-    phrases one word longer. A row with an empty `phrase` gives the language's number of words.
+    `proposed` (`lang`, `phrase`; by default what is frequent in a sample), only the work does.
+    A row with an empty `phrase` gives the language's number of words.
     """
     spark = texts.sparkSession
-    table, before, found = _bit_table(spark, proposed), None, []
-    while True:
-        tables = spark.sparkContext.broadcast((table, before))
+    table = _frequent_in_sample(texts, least, longest - 1) if proposed is None else _bit_table(_phrase_slots(proposed))
 
-        def count(batches: Iterator[pa.RecordBatch], tables=tables) -> Iterator[pa.RecordBatch]:
+    def counts(table: np.ndarray, before: np.ndarray | None) -> DataFrame:
+        tables, is_first = spark.sparkContext.broadcast((table, before)), before is None
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lang, block in _blocks(batches):
-                for level, (phrases, times, held) in enumerate(phrases_in_reach(block, lang, *tables.value, longest)):
-                    if tables.value[1] is None and level == 0:
-                        yield pa.RecordBatch.from_pydict({"lang": [lang], "phrase": [""], "held": [True], "n": [int(times.sum())]})
+                for level, (phrases, times, missing) in enumerate(phrases_in_reach(block, lang, *tables.value, longest)):
+                    if is_first and level == 0:
+                        phrases, times = [*phrases, b""], np.append(times, times.sum() + len(missing))
+                    slots, slot_times = _slot_counts(missing)
+                    yield pa.RecordBatch.from_pydict({
+                        "lang": pa.array([lang]).take(pa.array(np.zeros(len(phrases), np.int32))), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
+                        "slot": pa.nulls(len(phrases), pa.int64()), "n": times})
                     yield pa.RecordBatch.from_pydict({
-                        "lang": pa.array([lang]).take(pa.array(np.zeros(len(phrases), np.int32))),
-                        "phrase": pa.array(phrases, pa.binary()).cast(pa.string()), "held": held, "n": times})
+                        "lang": pa.nulls(len(slots), pa.string()), "phrase": pa.nulls(len(slots), pa.string()), "slot": slots, "n": slot_times})
 
         # a block's phrases are counted already, so Spark need not look for repeats before moving them
-        counted = (texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, held boolean, n long")
-                   .repartition("lang", "phrase").groupBy("lang", "phrase", "held").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("phrase") == "")))
-        words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-        found.append(stored(counted.withColumn("words", words), "frequent_phrases"))
+        counted = (texts.select("lang", "text").mapInArrow(run, "lang string, phrase string, slot long, n long")
+                   .repartition("slot", "phrase", "lang").groupBy("slot", "phrase", "lang").agg(F.sum("n").alias("n"))
+                   .filter((F.col("n") >= least) | (F.col("phrase") == "")))
+        found = stored(counted, "frequent_phrases")
         tables.destroy()
-        missed = found[-1].filter(~F.col("held") & (F.col("words") < longest))
-        if missed.isEmpty():
-            return reduce(DataFrame.unionAll, found).select("lang", "phrase", "words", "n")
-        before, table = table, table | _bit_table(spark, missed)
+        return found
+
+    found = counts(table, None)
+    missed = found.filter("slot IS NOT NULL").select("slot")
+    if not missed.isEmpty():
+        found = found.unionAll(counts(table | _bit_table(missed), table))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return found.filter("phrase IS NOT NULL").select("lang", "phrase", words.alias("words"), "n")
 
 
 def collocations(docs: DataFrame, least: int = 30, best: int = 2000) -> DataFrame:
@@ -186,10 +233,7 @@ def collocations(docs: DataFrame, least: int = 30, best: int = 2000) -> DataFram
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"),
                         F.xxhash64("doc_id", "text").alias("key")).filter("text IS NOT NULL")
-    sample = texts.filter(F.col("key") % SAMPLED == 0)
-    # what a phrase at the bar has in the sample on average: a lower one widens the border for all passes
-    proposed = frequent_phrases(sample, max(least // SAMPLED, 1), longest=3).filter("words > 0")
-    frequent = frequent_phrases(texts, least, proposed=proposed)
+    frequent = frequent_phrases(texts, least)
     total = frequent.filter("words = 0").select("lang", F.col("n").alias("total"))
     counts = frequent.filter("words > 0")
     candidates = counts.filter("words > 1").withColumnRenamed("n", "a")

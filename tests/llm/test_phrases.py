@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,18 @@ def test_counts_do_not_depend_on_what_is_proposed(spark):
         assert {(r.lang, r.phrase): r.n for r in got} == want and len(got) == len(want)
 
 
+def test_what_was_not_proposed_takes_one_more_pass_and_moves_as_hashes(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(phrases, "stored", lambda df, name, real=phrases.stored: kept.append(name) or real(df, name))
+    texts = spark.createDataFrame([("en", b"new york of the new york")] * 20, "lang string, text binary")
+    odd = spark.createDataFrame([("en", "of")], "lang string, phrase string")
+    got = phrases.frequent_phrases(texts, 20, proposed=odd)
+    assert got.filter("words = 4").count() == 3 and kept == ["frequent_phrases"] * 2
+    nothing = np.zeros(1 << 12, np.uint8)
+    found = list(phrases.phrases_in_reach([b"new york of new"], "en", nothing, None, 2))
+    assert [(names, len(slots)) for names, _, slots in found] == [([], 4), ([], 0)]
+
+
 def test_query_over_a_tables_folder(spark, tmp_path):
     made = rows()
     spark.createDataFrame([(*r, 1, "x") for r in made], SCHEMA).write.parquet(f"{tmp_path}/full/documents.parquet")
