@@ -64,6 +64,18 @@ def test_removed_passages_match_a_plain_search(spark, monkeypatch, length, most)
     assert got == sorted((repr(row[0]), *row[1:]) for row in plain_search(rows, length))
 
 
+def test_fragments_of_a_common_anchor_are_halved(spark):
+    """Halves hold every passage once, so a common anchor makes two rows of a fragment, not one for each passage."""
+    made = [(i, 0, 100, place, invented(i, 40).encode()[:50 + more]) for i, (place, more) in enumerate([(24, 24), (20, 20), (3, 3), (24, 0), (0, 0), (12, 5)])]
+    whole = spark.createDataFrame(made, "doc_id long, text_key long, start long, place int, fragment binary")
+    halves = repeats._halves(whole, 12, 50).collect()
+    assert len(halves) <= 2 * len(made)
+    assert sorted((r.doc_id, r.start + i, bytes(r.fragment[i:i + 50])) for r in halves for i in range(len(r.fragment) - 49)) == [
+        (i, start + j, text[j:j + 50]) for i, _, start, _, text in made for j in range(len(text) - 49)]
+    for r in halves:  # the longer anchor lies within each passage
+        assert len(r.fragment) - 50 <= r.place <= 50 - 38
+
+
 def test_long_texts_are_searched_across_the_cuts(monkeypatch):
     monkeypatch.setattr(repeats, "_AT_ONCE", 64)
     texts = [invented("cut", 60).encode(), b"", b"short", invented("more", 40).encode()]
