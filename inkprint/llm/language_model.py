@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from inkprint.llm.tables import id_remainder, read_table, stored, words
 
 ENDINGS = 1 << 12
+ENDINGS_BEFORE = 256  # groups of endings that tell the classes of those after them
 CLASSES = 24
 SLOTS = 16
 TEMPLATES = 4
@@ -179,15 +180,8 @@ def _summed(docs: DataFrame, size: int, add: Callable[[list[np.ndarray], np.ndar
     return total
 
 
-def learn_classes(docs: DataFrame) -> np.ndarray:
-    """A class for every ending, by clustering endings on the endings they follow."""
-    before = 256
-
-    def add(texts: list[np.ndarray], total: np.ndarray) -> None:
-        ending = (np.concatenate(texts) & np.uint64(ENDINGS - 1)).astype(np.int64)
-        total += np.bincount(ending[1:] * before + ending[:-1] % before, minlength=len(total))
-
-    follows = _summed(docs, ENDINGS * before, add).reshape(ENDINGS, before)
+def learn_classes(follows: np.ndarray) -> np.ndarray:
+    """A class for every ending, by clustering endings on how often they follow others."""
     often = follows.sum(1)
     profile = np.sqrt(follows / np.maximum(often, 1)[:, None])
     class_of = np.zeros(ENDINGS, np.int64)
@@ -240,14 +234,18 @@ def train(docs: DataFrame, rounds: int = 4) -> LanguageModel:
     Each round takes the gradient over its own share of the documents, so every document is
     used once. A weight's step is its gradient relative to what the model expected.
     """
-    counts = stored(docs.select("text").mapInArrow(_count_words, "word long, n long")
-                    .groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    counted = stored(docs.select("text").mapInArrow(_count_words, "word long, endings long, n long")
+                     .groupBy("word", "endings").agg(F.sum("n").alias("n")), "word_counts")
+    counts = counted.filter("word IS NOT NULL").select("word", "n")
+    pairs = counted.filter("endings IS NOT NULL").select("endings", "n").toArrow()  # at most ENDINGS * ENDINGS_BEFORE rows
+    follows = np.zeros(ENDINGS * ENDINGS_BEFORE)
+    follows[pairs["endings"].to_numpy()] = pairs["n"].to_numpy()
     # at most ENDINGS * SLOTS rows
     by_slot = counts.groupBy(F.col("word").bitwiseAND(ENDINGS * SLOTS - 1).alias("word")).agg(
         F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
     n, distinct = (by_slot[c].to_numpy() for c in ("n", "words"))
     tokens = int(n.sum())
-    class_of, held = learn_classes(docs), np.ones((CLASSES, SLOTS))
+    class_of, held = learn_classes(follows.reshape(ENDINGS, ENDINGS_BEFORE)), np.ones((CLASSES, SLOTS))
     model = ContextModel.untrained(class_of, held, 1)
     np.add.at(held, model.taken(by_slot["word"].to_numpy().view(np.uint64)), n + distinct)
     model = ContextModel.untrained(class_of, held, 1 << round(math.log2(16 * max(tokens, 1) ** (1 / 3))))
@@ -262,12 +260,17 @@ def train(docs: DataFrame, rounds: int = 4) -> LanguageModel:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    numbers = WordNumbers()
+    """Counts of words, and of pairs of `endings` that follow each other, from one reading of the texts."""
+    numbers, follows = WordNumbers(), np.zeros(ENDINGS * ENDINGS_BEFORE, np.int64)
     for batch in batches:
         texts = numbered(batch.column("text").cast(pa.binary()).to_pylist(), numbers)
         if texts:
             word, n = np.unique(np.concatenate([t[HISTORY:] for t in texts]), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "n": n})
+            yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "endings": pa.nulls(len(n), pa.int64()), "n": n})
+            ending = (np.concatenate(texts) & np.uint64(ENDINGS - 1)).astype(np.int64)
+            follows += np.bincount(ending[1:] * ENDINGS_BEFORE + ending[:-1] % ENDINGS_BEFORE, minlength=len(follows))
+    pairs = np.flatnonzero(follows)
+    yield pa.RecordBatch.from_pydict({"word": pa.nulls(len(pairs), pa.int64()), "endings": pairs, "n": follows[pairs]})
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
