delta_author_ranking: move the training files' token rows once

Symptom: ranking authors shuffled far more than it read, because the training files' token rows were moved twice: for each marker's spread over the authors, and again for the distances.
Evidence: on 64 MB of tables 613 MB were shuffled, 263 MB in each of two equal passes over the training rows and 86 MB for the test files.
Fix: the authors' marker shares, one row per author, are written to the checkpoint folder once, and both steps read them there.
Effect: at 1 GB of input CPU 1694 -> 1019 s, shuffle 6.17 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.25 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 1075 -> 1110 MB; at 6 GB of input CPU 8467 -> 5006 s, shuffle 37.43 -> 21.34 GB, spill 4.10 -> 2.01 GB, read 11.27 -> 7.51 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 1632 -> 889 s, shuffle 5.76 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.19 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 1142 -> 1177 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkprint.functions import text as T
+from inkprint.session import checkpoint_root
 
 
 def group_marker_counts(rows: DataFrame, markers: Sequence[str],
@@ -64,13 +65,15 @@ def delta_ranking(texts: DataFrame, authors: DataFrame, markers: Sequence[str],
     say nothing and are left out; when none is left there are no rows.
 
     The result pairs every text with every author, so authors are joined in blocks of a fixed
-    size: a text is sent once per block and not once per author.
+    size: a text is sent once per block and not once per author. The authors' shares, one row
+    each, are stored first, since both the spreads and the distances need them.
     """
     def with_shares(rows: DataFrame, *keys: str) -> DataFrame:
         share = F.transform("counts", lambda c: c.cast("double") / F.col("n_tokens").cast("double"))
         return group_marker_counts(rows, markers, keys).select(*keys, share.alias("shares"))
 
-    known = with_shares(authors.where(F.col("label").isNotNull()), "label")
+    checkpoint_root(authors.sparkSession)  # names the folder for checkpoint()
+    known = with_shares(authors.where(F.col("label").isNotNull()), "label").checkpoint()
     per_marker = T.explode_rows(known, ["label"], F.col("shares"), "i", "share").groupBy("i").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_pop("share").alias("spread"), F.min("share").alias("low"),
         F.max("share").alias("high")).collect()  # at most one row per marker

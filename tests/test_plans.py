@@ -92,6 +92,12 @@ def test_token_rows_move_by_file_only(spark, folder, job):
     assert_token_rows_move_by_file_only(job(spark, folder))
 
 
+def test_delta_ranking_moves_the_authors_token_rows_once(spark, folder):
+    ranked = physical(jobs.delta_author_ranking(spark, folder))
+    moved = re.findall(r"Exchange hashpartitioning\(path#\d+, \d+\), REPARTITION", ranked)
+    assert len(moved) == 1  # the test files' rows: the authors' shares are stored by then
+
+
 @pytest.mark.parametrize("job", [
     embeddings.word_vector_lookup,
     embeddings.word_vectors,
