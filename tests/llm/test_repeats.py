@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -76,6 +77,19 @@ def test_fragments_of_a_common_anchor_are_halved(spark):
         assert len(r.fragment) - 50 <= r.place <= 50 - 38
 
 
+def test_fragments_move_without_their_anchors(spark, monkeypatch):
+    plans, stored = {}, repeats.stored
+
+    def planned(df, name):
+        plans[name] = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+        return stored(df, name)
+
+    monkeypatch.setattr(repeats, "stored", planned)
+    repeats.without_repeats(spark.createDataFrame([(*row, 7, "x") for row in odd_rows()], SCHEMA))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans["first_holders"])
+    assert moved and not any("fragment#" in columns for columns in moved)
+
+
 def test_long_texts_are_searched_across_the_cuts(monkeypatch):
     monkeypatch.setattr(repeats, "_AT_ONCE", 64)
     texts = [invented("cut", 60).encode(), b"", b"short", invented("more", 40).encode()]
