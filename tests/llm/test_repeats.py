@@ -98,6 +98,13 @@ def test_long_texts_are_searched_across_the_cuts(monkeypatch):
     assert seen == {(t, i) for t, text in enumerate(texts) for i in range(len(text) - 49)}
 
 
+@pytest.mark.parametrize("length, share", [(50, 0.066), (89, 0.029)])
+def test_neighbouring_passages_share_anchors(length, share):
+    """By hash alone, two in `length` - 24 places would be anchors."""
+    text = invented("anchors", 20_000).encode()
+    assert sum(len(starts) for _, _, starts, _, _ in repeats.anchors([text], length)) < share * len(text)
+
+
 def test_query_over_a_tables_folder(spark, tmp_path):
     rows = odd_rows()
     spark.createDataFrame([(*row, 7, "x") for row in rows], SCHEMA).write.parquet(f"{tmp_path}/full/documents.parquet")
